@@ -170,3 +170,17 @@ def channel_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("_np") == RT.PERIODS))
     out = sums.withColumn("ltv", F.col("curve_sum") * free.agg(F.first("arpu")).scalar())
     return RT.ranked(out, "ltv", "channel", "ltv_rank").select("channel", "curve_sum", "ltv", "ltv_rank")
+
+
+def experiment_ltv_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value of each experiment's primary lift at the measured free-plan lifetime value."""
+    from tallyspark.operators import experiments as E
+    from tallyspark.plans.experiment_jobs import units
+    t = Tables(spark, data_dir)
+    tests = E.conversion_test(units(spark, data_dir, ("converted",)), t.experiments)
+    ltv = _plan_ltv(spark, data_dir).where((F.col("plan") == "free") & (F.col("side") == "post")) \
+        .agg(F.max("ltv")).scalar()
+    monthly_users = _monthly_signups(t.app_users).scalar()
+    monthly = monthly_users * F.col("abs_lift") * ltv
+    return tests.select("experiment_id", "abs_lift", ltv.alias("ltv"), monthly.alias("monthly_value"),
+                        (monthly * 12).alias("annual_value"))
