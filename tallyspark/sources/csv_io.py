@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# Quote with '"' and escape it by doubling, as spreadsheet tools do; nulls are empty
-# unquoted fields and empty strings are a quoted "".
-_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": None, "emptyValue": '""'}
+# Quotes are '"' and are escaped by doubling, as spreadsheet tools do. Spark reads an
+# empty field back as null, so nulls are written as a marker that cannot occur in
+# ordinary text (a NUL character) and empty strings stay empty strings.
+NULL_MARKER = "\u0000"
+
+
+def _options(io):
+    return (io.option("header", "true").option("quote", '"').option("escape", '"')
+            .option("nullValue", NULL_MARKER).option("emptyValue", '""'))
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as header-first CSV files under ``path``."""
-    writer = df.write.mode(mode).option("header", "true").option("quote", '"').option("escape", '"')
-    writer.option("emptyValue", '""').csv(path)
+    _options(df.write.mode(mode)).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -21,6 +26,5 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
     Multi-line mode keeps quoted newlines inside a field.
     """
-    return (spark.read.schema(schema).option("header", "true").option("quote", '"').option("escape", '"')
-            .option("multiLine", "true").option("mode", "FAILFAST").option("emptyValue", "")
-            .csv(path))
+    return (_options(spark.read.schema(schema)).option("emptyValue", "").option("multiLine", "true")
+            .option("mode", "FAILFAST").csv(path))
