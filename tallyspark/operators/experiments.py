@@ -15,6 +15,8 @@ from tallyspark.functions.cleaning import clean_arm
 
 CONTROL, TREATMENT = "control", "treatment"
 REVENUE_TYPES = ["fx_fee", "atm_fee", "plan_fee"]
+# Money is summed as decimals so that totals do not depend on row order.
+EXACT_MONEY = "decimal(38,10)"
 # Plan order used to decide whether a plan change is an upgrade.
 PLAN_LEVEL = {"free": 0, "plus": 1, "premium": 2}
 # Pseudo event name for plan upgrades; it holds a space, so no cleaned event name can equal it.
@@ -94,7 +96,7 @@ def _revenue_in_span(units: DataFrame, fees: DataFrame, keys: list[str], start:
     lower = f["txn_ts"] > u["_s"] if start_open else f["txn_ts"] >= u["_s"]
     upper = f["txn_ts"] <= u["_e"] if start_open else f["txn_ts"] < u["_e"]
     sums = (u.join(f, (u["user_id"] == f["_f_user"]) & lower & upper)
-             .groupBy(*keys).agg(F.sum("amount_eur").alias(out)))
+             .groupBy(*keys).agg(F.sum(F.col("amount_eur").cast(EXACT_MONEY)).cast("double").alias(out)))
     return units.join(sums, keys, "left").withColumn(out, F.coalesce(F.col(out), F.lit(0.0)))
 
 
@@ -358,8 +360,11 @@ def hash_buckets(units: DataFrame, n: int = 101, agg: str = "sum", value: str =
         raise ValueError(f"agg must be 'sum' or 'mean', not {agg!r}")
     mult = 2654435761 % n
     bucket = F.pmod(F.pmod(F.col("user_id"), F.lit(n)) * F.lit(mult), F.lit(n)).cast("int")
+    # Summed as decimals, so the result does not depend on the order rows are added in.
+    exact = F.col(value).cast(EXACT_MONEY)
     filled = (units.groupBy("experiment_id", "arm", bucket.alias("bucket"))
-              .agg(F.count(F.lit(1)).alias("units"), F.sum(value).alias("_sum"), F.avg(value).alias("_mean")))
+              .agg(F.count(F.lit(1)).alias("units"), F.sum(exact).cast("double").alias("_sum"),
+                   F.avg(exact).cast("double").alias("_mean")))
     grid = (units.select("experiment_id", "arm").distinct()
             .withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(n - 1)))))
     out = grid.join(filled, ["experiment_id", "arm", "bucket"], "left")
