@@ -6,6 +6,11 @@ holds a large share of all rows. Here values are range-partitioned by (group, va
 so a hot group is spread over many partitions; each partition ranks its slice, a small
 table of slice sizes turns local ranks into group ranks, and only the one or two rows
 at each wanted rank are kept.
+
+The range partitioner's bounds come from a sample whose rows depend on the input's
+order, so two evaluations of the same partitioning may cut differently. The ranked
+slices are therefore checkpointed once in the shared folder, and both the slice sizes
+and the picked rows read that copy.
 """
 
 from __future__ import annotations
@@ -13,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.session import cut_lineage
+
 
 def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[float],
                       partitions: int | None = None) -> DataFrame:
@@ -30,8 +37,8 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[fl
                       F.col(value).cast("double").alias("_v")))
     keys = ["_k"]
     ranged = vals.repartitionByRange(n_parts, *keys, "_v").withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_lr", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy("_v")))
+    local = cut_lineage(ranged.withColumn(
+        "_lr", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy("_v"))))
 
     # Size of each group's slice in each partition; slices are ordered by partition id
     # because the range partitioner orders by (keys, value).

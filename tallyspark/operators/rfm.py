@@ -26,10 +26,13 @@ def rfm_scores(ledger: DataFrame, as_of: str = "2025-01-01") -> DataFrame:
         F.struct(F.lit("recency_days").alias("metric"), F.col("recency_days").cast("double").alias("v")),
         F.struct(F.lit("frequency").alias("metric"), F.col("frequency").cast("double").alias("v")),
         F.struct(F.lit("monetary").alias("metric"), F.col("monetary").cast("double").alias("v")))))
-    cuts = exact_percentiles(long, ["metric"], "v", CUTS)
-    # Nine cut points in one row, attached to every customer as a scalar subquery each.
-    c = {(m, q): cuts.where((F.col("metric") == m) & (F.col("prob") == q)).select("quantile").scalar()
-         for m in ("recency_days", "frequency", "monetary") for q in CUTS}
+    # Nine cut points (three metrics x three quartiles), read once as literals.
+    c = {(r["metric"], r["prob"]): r["quantile"]
+         for r in exact_percentiles(long, ["metric"], "v", CUTS).collect()}
+    for m in ("recency_days", "frequency", "monetary"):
+        for q in CUTS:
+            c.setdefault((m, q), None)
+    c = {key: F.lit(v).cast("double") for key, v in c.items()}
 
     def higher_better(m: str) -> F.Column:
         v = F.col(m)

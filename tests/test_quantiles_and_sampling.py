@@ -24,6 +24,42 @@ def test_exact_percentiles_match_numpy(spark):
             assert got[(g, q)] == pytest.approx(float(np.percentile(vals, q * 100)), abs=1e-9)
 
 
+def test_percentiles_stable_over_shuffled_input(spark):
+    # Input that comes out of an aggregation, large enough that the range partitioner
+    # samples it: every run must give Spark's own exact percentile.
+    base = spark.range(240000).select((F.col("id") % 60000).alias("u"),
+                                      (F.col("id") % 3).cast("string").alias("g"),
+                                      F.pmod(F.hash("id"), F.lit(100003)).cast("double").alias("x"))
+    df = base.groupBy("u", "g").agg(F.sum("x").alias("v"))
+    want = {r.g: r.q for r in df.groupBy("g").agg(F.percentile("v", [0.25, 0.5, 0.75]).alias("q")).collect()}
+    for _ in range(3):
+        got = exact_percentiles(df, ["g"], "v", [0.25, 0.5, 0.75], 16).collect()
+        assert len(got) == 9
+        for r in got:
+            assert r.quantile == pytest.approx(want[r.g][[0.25, 0.5, 0.75].index(r.prob)], abs=1e-9)
+
+
+def test_percentiles_of_customer_totals(spark, data_root):
+    # Per-customer purchase totals from the larger sample: repeated runs must agree with
+    # each other and with Spark's own exact percentile.
+    import os
+    from tallyspark.operators.ledger import clean_ledger
+    from tallyspark.sources.tables import Tables
+    ledger, _ = clean_ledger(Tables(spark, os.path.join(data_root, "sf0.1")).card_txns)
+    per_user = ledger.groupBy("user_id").agg(F.count(F.lit(1)).cast("double").alias("frequency"),
+                                             F.sum("amount_eur_final").cast("double").alias("monetary"))
+    long = per_user.select(F.inline(F.array(
+        F.struct(F.lit("frequency").alias("metric"), F.col("frequency").alias("v")),
+        F.struct(F.lit("monetary").alias("metric"), F.col("monetary").alias("v")))))
+    probs = [0.25, 0.5, 0.75]
+    want = {r.metric: r.q for r in long.groupBy("metric").agg(F.percentile("v", probs).alias("q")).collect()}
+    for _ in range(3):
+        got = exact_percentiles(long, ["metric"], "v", probs).collect()
+        assert len(got) == 6
+        for r in got:
+            assert r.quantile == pytest.approx(want[r.metric][probs.index(r.prob)], abs=1e-9)
+
+
 def test_global_percentiles_without_keys(spark):
     df = spark.createDataFrame([(float(v),) for v in [1, 2, 4, 8]], "v double")
     got = {r.prob: r.quantile for r in exact_percentiles(df, [], "v", [0.5]).collect()}
