@@ -83,12 +83,16 @@ def _vectors(z: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def fit_kmeans(z: DataFrame, k: int, n_init: int = 10, seed: int = 42, cols: list[str] = Z_NAMES,
-               max_iter: int = 100, weight_col: str | None = None, parallel: int = 4):
-    """Best-of-``n_init`` MLlib k-means (lowest training cost). Starts run as concurrent jobs."""
+               max_iter: int = 100, weight_col: str | None = None, parallel: int = 10, tol: float = 1e-9):
+    """Best-of-``n_init`` MLlib k-means (lowest training cost).
+
+    Starts run as concurrent jobs (up to ``parallel`` at once), so short iterations of
+    one start overlap with the others instead of leaving executors idle.
+    """
     vec = _vectors(z, cols)
 
     def one(i: int):
-        km = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-9, featuresCol="features",
+        km = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=tol, featuresCol="features",
                     predictionCol="cluster", initMode="k-means||")
         if weight_col:
             km = km.setWeightCol(weight_col)
@@ -211,7 +215,8 @@ def silhouette_values(sample: DataFrame, cols: list[str] = Z_NAMES, max_rows: in
     """Euclidean silhouette of every row of a bounded sample against the whole sample.
 
     The sample (at most ``max_rows`` rows of ``cluster`` and ``cols``) is broadcast once;
-    each task computes its rows' distances to it with NumPy.
+    its rows are spread over several tasks, each computing its rows' distances to the
+    whole sample with NumPy, so the quadratic work runs in parallel.
     """
     rows = sample.select(F.col("cluster").cast("int"), *cols).limit(max_rows + 1).toPandas()
     if len(rows) > max_rows:
@@ -219,25 +224,38 @@ def silhouette_values(sample: DataFrame, cols: list[str] = Z_NAMES, max_rows: in
     spark = sample.sparkSession
     ref = spark.sparkContext.broadcast((rows["cluster"].to_numpy(), rows[cols].to_numpy(dtype=float)))
 
+    def distances(x, pts):
+        """Euclidean distances of rows ``x`` to every reference point, one feature at a time."""
+        d2 = np.zeros((x.shape[0], pts.shape[0]))
+        for j in range(x.shape[1]):
+            d2 += (x[:, j, None] - pts[None, :, j]) ** 2
+        return np.sqrt(d2)
+
     def score(batches):
         labels, pts = ref.value
         uniq = np.unique(labels)
         counts = np.array([(labels == c).sum() for c in uniq], dtype=float)
+        members = [labels == c for c in uniq]
         for b in batches:
-            x = b[cols].to_numpy(dtype=float)
-            lab = b["cluster"].to_numpy()
-            d = np.sqrt(((x[:, None, :] - pts[None, :, :]) ** 2).sum(axis=2))
-            sums = np.stack([d[:, labels == c].sum(axis=1) for c in uniq], axis=1)
-            own = np.searchsorted(uniq, lab)
-            n_own = counts[own]
-            a = np.where(n_own > 1, sums[np.arange(len(lab)), own] / np.maximum(n_own - 1, 1), 0.0)
-            means = sums / counts[None, :]
-            means[np.arange(len(lab)), own] = np.inf
-            b_ = means.min(axis=1) if len(uniq) > 1 else np.zeros(len(lab))
-            denom = np.maximum(a, b_)
-            s = np.where((n_own > 1) & (denom > 0), (b_ - a) / np.where(denom > 0, denom, 1), 0.0)
-            yield pd.DataFrame({"cluster": lab.astype("int32"), "s": s})
-    return sample.select("cluster", *cols).mapInPandas(score, _SIL_SCHEMA)
+            # Rows are scored in chunks so the distance block stays near 64 MB.
+            step = max(1, 8_000_000 // max(1, len(pts)))
+            for lo in range(0, len(b), step):
+                part = b.iloc[lo:lo + step]
+                x = part[cols].to_numpy(dtype=float)
+                lab = part["cluster"].to_numpy()
+                d = distances(x, pts)
+                sums = np.stack([d[:, m].sum(axis=1) for m in members], axis=1)
+                own = np.searchsorted(uniq, lab)
+                n_own = counts[own]
+                a = np.where(n_own > 1, sums[np.arange(len(lab)), own] / np.maximum(n_own - 1, 1), 0.0)
+                means = sums / counts[None, :]
+                means[np.arange(len(lab)), own] = np.inf
+                b_ = means.min(axis=1) if len(uniq) > 1 else np.zeros(len(lab))
+                denom = np.maximum(a, b_)
+                s = np.where((n_own > 1) & (denom > 0), (b_ - a) / np.where(denom > 0, denom, 1), 0.0)
+                yield pd.DataFrame({"cluster": lab.astype("int32"), "s": s})
+    tasks = max(1, min(spark.sparkContext.defaultParallelism, len(rows) // 500))
+    return sample.select("cluster", *cols).repartition(tasks).mapInPandas(score, _SIL_SCHEMA)
 
 
 def silhouette_summary(values: DataFrame, threshold: float = 0.5) -> DataFrame:

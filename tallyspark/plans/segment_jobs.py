@@ -3,6 +3,8 @@ k-means segments named by revenue, validation and revenue scenarios."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,13 +53,16 @@ def k_sweep(spark: SparkSession, data_dir: str, ks=range(2, 9), n_init: int = 10
     z = _z(spark, data_dir)
     sample_ids = SG.uniform_sample(z.select("user_id"), sample_rows, seed)
     sample_ids = cut_lineage(sample_ids)
-    rows = []
-    for k in ks:
+
+    def one(k: int) -> tuple[int, float, float | None]:
         model = SG.fit_kmeans(z, k, n_init)
         cost = model.summary.trainingCost
         sample = SG.assign(model, z.join(sample_ids, "user_id", "left_semi")).join(z, "user_id")
         sil = SG.silhouette_values(sample, SG.Z_NAMES, sample_rows).agg(F.avg("s")).first()[0]
-        rows.append((int(k), float(cost), None if sil is None else float(sil)))
+        return int(k), float(cost), None if sil is None else float(sil)
+    # A few K values at a time, each with its starts running concurrently.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        rows = list(pool.map(one, list(ks)))
     return spark.createDataFrame(rows, "k int, inertia double, silhouette double")
 
 
@@ -121,12 +126,15 @@ def segment_stability(spark: SparkSession, data_dir: str, n_boot: int = 10, seed
     from tallyspark.functions.sampling import poisson1, uniform
     assigned, z = _fit(spark, data_dir)
     full = cut_lineage(assigned.withColumnRenamed("cluster", "a"))
-    aris = []
-    for r in range(n_boot):
+
+    def one(r: int) -> float:
         wz = z.withColumn("_w", poisson1(uniform(seed, F.lit(r), F.col("user_id"))).cast("double"))
         model = SG.fit_kmeans(wz.where(F.col("_w") > 0), K, 1, seed + 1000 + r, weight_col="_w")
         refit = SG.assign(model, z).withColumnRenamed("cluster", "b")
-        aris.append(SG.adjusted_rand(full.join(refit, "user_id")).first()["ari"])
+        return SG.adjusted_rand(full.join(refit, "user_id")).first()["ari"]
+    # Refits are independent jobs; running several at once keeps the executors busy.
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        aris = list(pool.map(one, range(n_boot)))
     mean = sum(aris) / len(aris)
     sd = (sum((a - mean) ** 2 for a in aris) / len(aris)) ** 0.5
     verdict = "stable" if mean >= 0.85 else ("moderate" if mean >= 0.70 else "unstable")
