@@ -1,9 +1,10 @@
 """Resampling operators: bootstrap intervals and A/A relabelling.
 
-Replicates are generated on the executors next to the data (``explode`` of a replicate
-sequence) and folded by partial aggregation into one row per (group, replicate) before
-any shuffle. Every draw is a hash of (seed, replicate, unit key), so results do not
-depend on row order, partitioning or task retries.
+Units are first reduced to a few counts per group; replicates of a 0/1 outcome are
+then counted draws from those totals, so their cost does not grow with the units.
+Replicates over real-valued units (cohort resampling) are generated next to the data.
+Every draw is a hash of (seed, replicate, key), so results do not depend on row order,
+partitioning or task retries.
 """
 
 from __future__ import annotations
@@ -12,52 +13,67 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions import stats as S
-from tallyspark.functions.sampling import poisson1, uniform
+from tallyspark.functions.sampling import half_binomial_count, poisson_count, uniform
 
 
 def _replicates(n: int):
     return F.explode(F.sequence(F.lit(1), F.lit(n))).alias("rep")
 
 
-def lift_bootstrap_ci(units: DataFrame, n_boot: int = 2000, seed: int = 42, outcome: str = "converted",
-                      group: str = "experiment_id", unit: str = "user_id") -> DataFrame:
-    """95% percentile interval of mean(treatment) - mean(control) per group.
+def _arm_counts(units: DataFrame, group: str, outcome: str) -> DataFrame:
+    """Units and converters per group and arm: (group, nc, sc, nt, st)."""
+    y = F.col(outcome).cast("long")
+    c, t = F.col("arm") == "control", F.col("arm") == "treatment"
+    return units.groupBy(group).agg(
+        F.count_if(c).alias("nc"), F.coalesce(F.sum(F.when(c, y)), F.lit(0)).alias("sc"),
+        F.count_if(t).alias("nt"), F.coalesce(F.sum(F.when(t, y)), F.lit(0)).alias("st"))
+
 
-    Each unit gets an independent Poisson(1) weight per replicate (the Poisson
-    bootstrap), which needs no global row index and streams through partial aggregates.
+def lift_bootstrap_ci(units: DataFrame, n_boot: int = 2000, seed: int = 42, outcome: str = "converted",
+                      group: str = "experiment_id") -> DataFrame:
+    """95% percentile interval of mean(treatment) - mean(control) of a 0/1 outcome per group.
+
+    Poisson bootstrap: every unit gets an independent Poisson(1) weight per replicate.
+    For a 0/1 outcome the weighted totals of an arm's converters and non-converters are
+    then independent Poisson(converters) and Poisson(non-converters) counts, so each
+    replicate needs four counted draws per group, however many units there are. Units
+    are first reduced to four counts per group (partial aggregation), and the replicates
+    are generated from that small table.
     """
-    base = units.select(group, unit, "arm", F.col(outcome).cast("double").alias("_y"))
-    exact = base.groupBy(group).agg(
-        (F.avg(F.when(F.col("arm") == "treatment", F.col("_y")))
-         - F.avg(F.when(F.col("arm") == "control", F.col("_y")))).alias("lift"),
-        F.count_if(F.col("arm") == "control").alias("_nc"),
-        F.count_if(F.col("arm") == "treatment").alias("_nt"))
-    w = poisson1(uniform(seed, F.col("rep"), F.col(group), F.col(unit)))
-    reps = (base.select("*", _replicates(n_boot)).withColumn("_w", w)
-            .groupBy(group, "rep").agg(
-                F.sum(F.when(F.col("arm") == "treatment", F.col("_w") * F.col("_y"))).alias("_st"),
-                F.sum(F.when(F.col("arm") == "treatment", F.col("_w"))).alias("_wt"),
-                F.sum(F.when(F.col("arm") == "control", F.col("_w") * F.col("_y"))).alias("_sc"),
-                F.sum(F.when(F.col("arm") == "control", F.col("_w"))).alias("_wc"))
-            .select(group, (S.div("_st", "_wt") - S.div("_sc", "_wc")).alias("_d")))
+    counts = _arm_counts(units, group, outcome)
+    lift = S.div("st", "nt") - S.div("sc", "nc")
+    rep = F.col("rep")
+    reps = (counts.select("*", _replicates(n_boot)).repartition(rep)
+            .withColumn("_c1", poisson_count("sc", seed, rep, F.col(group), F.lit("c1")))
+            .withColumn("_c0", poisson_count(F.col("nc") - F.col("sc"), seed, rep, F.col(group), F.lit("c0")))
+            .withColumn("_t1", poisson_count("st", seed, rep, F.col(group), F.lit("t1")))
+            .withColumn("_t0", poisson_count(F.col("nt") - F.col("st"), seed, rep, F.col(group), F.lit("t0")))
+            .select(group, (S.div("_t1", F.col("_t1") + F.col("_t0"))
+                            - S.div("_c1", F.col("_c1") + F.col("_c0"))).alias("_d")))
     ci = reps.groupBy(group).agg(F.percentile("_d", [0.025, 0.975]).alias("_q"))
-    out = exact.join(ci, group, "left")
-    ok = (F.col("_nc") > 0) & (F.col("_nt") > 0)
-    return out.select(group, F.when(ok, F.col("lift")).alias("lift"),
-                      F.when(ok, F.col("_q")[0]).alias("ci_low"), F.when(ok, F.col("_q")[1]).alias("ci_high"))
+    ok = (F.col("nc") > 0) & (F.col("nt") > 0)
+    return counts.join(ci, group, "left").select(
+        group, F.when(ok, lift).alias("lift"),
+        F.when(ok, F.col("_q")[0]).alias("ci_low"), F.when(ok, F.col("_q")[1]).alias("ci_high"))
 
 
 def aa_test(units: DataFrame, n_iter: int = 2000, seed: int = 42, outcome: str = "converted",
-            group: str = "experiment_id", unit: str = "user_id") -> DataFrame:
+            group: str = "experiment_id") -> DataFrame:
     """Relabel units with fair coins ``n_iter`` times; false-positive rate and KS distance
-    of the z-test p-values from uniform."""
-    base = units.select(group, unit, F.col(outcome).cast("long").alias("_y"))
-    treat = uniform(seed, F.col("rep"), F.col(group), F.col(unit)) < 0.5
-    per = (base.select("*", _replicates(n_iter)).withColumn("_t", treat)
-           .groupBy(group, "rep").agg(
-               F.count_if(~F.col("_t")).alias("nc"), F.count_if(F.col("_t")).alias("nt"),
-               F.sum(F.when(~F.col("_t"), F.col("_y")).otherwise(0)).alias("sc"),
-               F.sum(F.when(F.col("_t"), F.col("_y")).otherwise(0)).alias("st")))
+    of the z-test p-values from uniform.
+
+    With independent fair labels, the number of converters labelled treatment is
+    Binomial(converters, 1/2) and of non-converters Binomial(non-converters, 1/2), so an
+    iteration is two counted draws per group instead of one coin per unit.
+    """
+    y = F.col(outcome).cast("long")
+    totals = units.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(y), F.lit(0)).alias("s"))
+    rep = F.col("rep")
+    per = (totals.select("*", _replicates(n_iter)).repartition(rep)
+           .withColumn("st", half_binomial_count("s", seed, rep, F.col(group), F.lit("y1")))
+           .withColumn("_t0", half_binomial_count(F.col("n") - F.col("s"), seed, rep, F.col(group), F.lit("y0")))
+           .withColumn("nt", F.col("st") + F.col("_t0"))
+           .withColumn("nc", F.col("n") - F.col("nt")).withColumn("sc", F.col("s") - F.col("st")))
     z = F.coalesce(S.unpooled_z("sc", "nc", "st", "nt"), F.lit(0.0))
     pv = per.select(group, "rep", S.normal_two_sided_p(z).alias("p"))
     m = F.count(F.lit(1)).over(Window.partitionBy(group))
