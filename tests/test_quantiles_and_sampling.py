@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyspark.functions.sampling import _poisson1_cdf, poisson1, uniform
+from tallyspark.functions.sampling import _poisson1_cdf, half_binomial_count, poisson1, poisson_count, uniform
 from tallyspark.operators.quantiles import exact_percentiles
 from tallyspark.operators.segmentation import stratified_sample
 
@@ -89,3 +89,17 @@ def test_stratified_sample_counts(spark):
     assert out.select("user_id").distinct().count() == out.count()
     small = stratified_sample(df.limit(50), 1000)
     assert small.count() == 50
+
+
+def test_counted_draws_have_the_right_moments_and_ignore_partitioning(spark):
+    reps = spark.range(20000).select(F.col("id").alias("rep"), F.lit(40).alias("n"))
+    draws = reps.select("rep", poisson_count(F.col("n"), 42, "rep").alias("p"),
+                        half_binomial_count("n", 42, "rep").alias("b"))
+    s = draws.agg(F.avg("p"), F.variance("p"), F.avg("b"), F.variance("b"), F.min("p")).first()
+    assert s[0] == pytest.approx(40, abs=0.3) and s[1] == pytest.approx(40, rel=0.05)
+    assert s[2] == pytest.approx(20, abs=0.1) and s[3] == pytest.approx(10, rel=0.05)
+    assert s[4] >= 0
+    again = draws.orderBy("rep").limit(50).collect()
+    shuffled = reps.repartition(5).select("rep", poisson_count(F.col("n"), 42, "rep").alias("p"),
+                                          half_binomial_count("n", 42, "rep").alias("b"))
+    assert again == shuffled.orderBy("rep").limit(50).collect()
