@@ -6,6 +6,12 @@ watermark passes the end of its observation window, and a small tombstone stops
 duplicate from producing a second row. Emitted rows are written per micro-batch (a
 replayed batch overwrites its own slice), so restarts neither lose nor double rows; the
 reported table aggregates the slices.
+
+When a run has read all files, the windows that are still open (users installed, or
+units exposed, within the last window length) have not been emitted yet. The report
+closes them at the end of the input: those users' rows are computed from the same
+files by the batch operators and added to the emitted rows. The stream's own state is
+left as it is, so a later run with new files still emits them in the usual way.
 """
 
 from __future__ import annotations
@@ -18,7 +24,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tallyspark.functions import stats as S
 from tallyspark.functions.cleaning import clean_arm, clean_label
-from tallyspark.operators.funnel import ONBOARDING_STEPS
+from tallyspark.operators.events import clean_events
+from tallyspark.operators.funnel import ONBOARDING_STEPS, flags_from_times, step_times
 from tallyspark.sources.tables import SCHEMAS, read_table
 from tallyspark.streaming.ingest import stream_files
 
@@ -116,8 +123,14 @@ def funnel_monitor(spark: SparkSession, source: str, target: str, steps: list[st
     q = (rows.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{target}/_checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    users = spark.read.schema(_FUNNEL_OUT).parquet(f"{target}/users")
+    emitted = spark.read.schema(_FUNNEL_OUT).parquet(f"{target}/users").select(*_FUNNEL_OUT.fieldNames())
     n = len(steps)
+    # End of input: users whose window is still open, from the same files in batch.
+    batch = clean_events(spark.read.schema(SCHEMAS["app_events"]).parquet(source), names=steps)
+    still_open = (flags_from_times(step_times(batch, steps, within_days), n)
+                  .join(emitted.select("user_id"), "user_id", "left_anti")
+                  .select("user_id", F.to_date("t0").alias("day"), *[f"f{k}" for k in range(n)]))
+    users = emitted.unionByName(still_open)
     daily = users.groupBy("day").agg(*[F.sum(f"f{k}").cast("long").alias(f"s{k}") for k in range(n)])
     return daily.select("day", *[f"s{k}" for k in range(n)], S.div(f"s{n - 1}", "s0").alias(f"rate_{n - 1}"))
 
@@ -220,7 +233,16 @@ def experiment_monitor(spark: SparkSession, data_dir: str, target: str, lateness
     q = (units.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{target}/_checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    got = spark.read.schema(_UNIT_OUT).parquet(f"{target}/units")
+    emitted = spark.read.schema(_UNIT_OUT).parquet(f"{target}/units").select(*_UNIT_OUT.fieldNames())
+    # End of input: units whose outcome window is still open, from the same files in batch.
+    from tallyspark.operators.experiments import experiment_units
+    t = {name: read_table(spark, data_dir, name) for name in ("experiments", "assignments", "app_events",
+                                                              "plan_changes")}
+    events = clean_events(t["app_events"], names=outcome_names)
+    still_open = (experiment_units(t["experiments"], t["assignments"], events, None, t["plan_changes"], ("converted",))
+                  .join(emitted.select("experiment_id", "user_id"), ["experiment_id", "user_id"], "left_anti")
+                  .select("experiment_id", "user_id", "arm", F.col("exposed_ts").cast("timestamp"), "converted"))
+    got = emitted.unionByName(still_open)
     week = F.to_date(F.date_trunc("week", F.col("exposed_ts").cast("timestamp_ntz")))
     is_c, is_t = F.col("arm") == "control", F.col("arm") == "treatment"
     w = got.groupBy("experiment_id", week.alias("week_start")).agg(

@@ -1,4 +1,4 @@
-"""Streaming monitors and ingestion equal their batch counterparts on closed windows."""
+"""Streaming monitors and ingestion equal their batch counterparts."""
 
 from datetime import datetime, timedelta
 
@@ -37,7 +37,9 @@ def test_funnel_stream_equals_batch(spark, scratch):
     df.coalesce(1).write.parquet(f"{scratch}/src")
     streamed = funnel_monitor(spark, f"{scratch}/src", f"{scratch}/out")
     times = FN.step_times(clean_events(df, names=FN.ONBOARDING_STEPS), FN.ONBOARDING_STEPS)
-    flags = FN.flags_from_times(times, 6).where(F.col("user_id") != 999)
+    # Windows still open at the end of the input (user 999) are closed by the report too,
+    # so every install day equals the batch result.
+    flags = FN.flags_from_times(times, 6)
     batch = flags.groupBy(F.to_date("t0").alias("day")).agg(*[F.sum(f"f{k}").cast("long").alias(f"s{k}") for k in range(6)])
     got = {r.day: tuple(r[f"s{k}"] for k in range(6)) for r in streamed.collect()}
     want = {r.day: tuple(r[f"s{k}"] for k in range(6)) for r in batch.collect()}
