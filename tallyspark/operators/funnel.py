@@ -32,19 +32,24 @@ def step_times(events: DataFrame, steps: list[str], within_days: int = 7,
     ``min``, so no user's history is ever gathered in one task.
     """
     ev = events.select(F.col(user).alias("_u"), F.col(name).alias("_name"), F.col(ts).alias("_ts"))
-    state = (ev.where(F.col("_name") == steps[0]).groupBy("_u")
+    start = (ev.where(F.col("_name") == steps[0]).groupBy("_u")
                .agg(F.min("_ts").alias("t0"))
                .withColumn("_deadline", F.col("t0") + F.expr(f"INTERVAL {int(within_days)} DAYS")))
-    prev = "t0"
+    # Each step reads only the previous step's (user, time, deadline) rows, so the plan
+    # grows linearly with the steps; the per-step results are joined once at the end.
+    prev = start.select("_u", F.col("t0").alias("_prev"), "_deadline")
+    reached = []
     for k in range(1, len(steps)):
         col = f"t{k}"
-        on_path = state.where(F.col(prev).isNotNull()).select("_u", F.col(prev).alias("_prev"), "_deadline")
-        reached = (ev.where(F.col("_name") == steps[k]).select("_u", "_ts")
-                     .join(on_path, "_u")
-                     .where((F.col("_ts") > F.col("_prev")) & (F.col("_ts") <= F.col("_deadline")))
-                     .groupBy("_u").agg(F.min("_ts").alias(col)))
-        state = state.join(reached, "_u", "left")
-        prev = col
+        step = (ev.where(F.col("_name") == steps[k]).select("_u", "_ts")
+                  .join(prev, "_u")
+                  .where((F.col("_ts") > F.col("_prev")) & (F.col("_ts") <= F.col("_deadline")))
+                  .groupBy("_u").agg(F.min("_ts").alias(col), F.max("_deadline").alias("_deadline")))
+        reached.append(step.select("_u", col))
+        prev = step.select("_u", F.col(col).alias("_prev"), "_deadline")
+    state = start
+    for step in reached:
+        state = state.join(step, "_u", "left")
     return state.select(F.col("_u").alias(user), *[f"t{k}" for k in range(len(steps))])
 
 
