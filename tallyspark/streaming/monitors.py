@@ -126,9 +126,9 @@ def funnel_monitor(spark: SparkSession, source: str, target: str, steps: list[st
     emitted = spark.read.schema(_FUNNEL_OUT).parquet(f"{target}/users").select(*_FUNNEL_OUT.fieldNames())
     n = len(steps)
     # End of input: users whose window is still open, from the same files in batch.
-    batch = clean_events(spark.read.schema(SCHEMAS["app_events"]).parquet(source), names=steps)
+    batch = (clean_events(spark.read.schema(SCHEMAS["app_events"]).parquet(source), names=steps)
+             .join(emitted.select("user_id"), "user_id", "left_anti"))
     still_open = (flags_from_times(step_times(batch, steps, within_days), n)
-                  .join(emitted.select("user_id"), "user_id", "left_anti")
                   .select("user_id", F.to_date("t0").alias("day"), *[f"f{k}" for k in range(n)]))
     users = emitted.unionByName(still_open)
     daily = users.groupBy("day").agg(*[F.sum(f"f{k}").cast("long").alias(f"s{k}") for k in range(n)])
@@ -239,8 +239,9 @@ def experiment_monitor(spark: SparkSession, data_dir: str, target: str, lateness
     t = {name: read_table(spark, data_dir, name) for name in ("experiments", "assignments", "app_events",
                                                               "plan_changes")}
     events = clean_events(t["app_events"], names=outcome_names)
-    still_open = (experiment_units(t["experiments"], t["assignments"], events, None, t["plan_changes"], ("converted",))
-                  .join(emitted.select("experiment_id", "user_id"), ["experiment_id", "user_id"], "left_anti")
+    pending = t["assignments"].join(emitted.select("experiment_id", "user_id"), ["experiment_id", "user_id"],
+                                    "left_anti")
+    still_open = (experiment_units(t["experiments"], pending, events, None, t["plan_changes"], ("converted",))
                   .select("experiment_id", "user_id", "arm", F.col("exposed_ts").cast("timestamp"), "converted"))
     got = emitted.unionByName(still_open)
     week = F.to_date(F.date_trunc("week", F.col("exposed_ts").cast("timestamp_ntz")))
