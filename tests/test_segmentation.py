@@ -91,3 +91,33 @@ def test_naming_and_profiles(spark):
     assert mig["total"].migrants == pytest.approx(1.0 + 0.5 + 0.5)
     z = {(r.segment, r.feature): r.z for r in SG.centroid_zscores(seg, feats).collect()}
     assert z[("Power Users", "tenure_days")] == 0.0
+
+
+def test_segment_tables_match_pandas_on_the_fitted_assignment(spark, sf001):
+    from tallyspark.plans import segment_jobs as J
+    j = J.kmeans_assign(spark, sf001).toPandas().merge(J.user_features(spark, sf001).toPandas(), on="user_id")
+    means = j.groupby("cluster")["monthly_revenue"].mean()
+    order = sorted(means.index, key=lambda c: (-means[c], c))
+    names = ["Power Users", "Growth Users", "Casual Users", "Dormant Users"]
+    seg = {c: names[i] for i, c in enumerate(order)}
+    assert {r.cluster: r.segment for r in J.name_segments(spark, sf001).collect()} == seg
+    j["segment"] = j["cluster"].map(seg)
+
+    profiles = {r.segment: r for r in J.segment_profiles(spark, sf001).collect()}
+    total = j["monthly_revenue"].sum()
+    for s, g in j.groupby("segment"):
+        p = profiles[s]
+        assert p.n_users == len(g)
+        assert p.avg_rev == pytest.approx(g["monthly_revenue"].mean(), rel=1e-9)
+        assert p.revenue_share == pytest.approx(100 * g["monthly_revenue"].sum() / total, rel=1e-9)
+        assert p.pct_premium == pytest.approx(g["is_premium"].mean(), rel=1e-9)
+        assert p.avg_tenure == pytest.approx(g["tenure_days"].mean(), rel=1e-9)
+
+    z = {(r.segment, r.feature): r.z for r in J.centroid_zscores(spark, sf001).collect()}
+    feats = ["monthly_tx_count", "avg_tx_value_eur", "savings_balance_eur", "logins_per_week",
+             "p2p_transfers_month", "tenure_days"]
+    for f in feats:
+        sd, m = j[f].std(ddof=0), j[f].mean()
+        for s, g in j.groupby("segment"):
+            want = float(np.round((g[f].mean() - m) / sd, 2)) if sd > 0 else 0.0
+            assert z[(s, f)] == pytest.approx(want, abs=1e-9)
