@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (coalescing and skew-join
 # splitting of hot user keys), UTC so that date arithmetic on timestamps is stable,
-# and no web UI.
+# no web UI, and removal of checkpoint files once nothing references them (iterative
+# jobs checkpoint per-user tables in the shared folder on every run).
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
