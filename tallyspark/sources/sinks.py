@@ -10,10 +10,12 @@ from tallyspark.session import scratch_path
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the written table read back."""
-    writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        # Gather each partition value into few tasks (adaptive execution splits a value
+        # too large for one), so a partition folder holds few files, not one per task.
+        df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode(mode).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 

@@ -43,10 +43,12 @@ def commit(df: DataFrame, path: str, partition_by: list[str] | None = None) -> D
     """Write ``df`` as the next snapshot and return it as read back."""
     versions = _versions(df.sparkSession, path)
     target = f"{path}/v={(versions[-1] + 1 if versions else 1):08d}"
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+        # Gather each partition value into few tasks (adaptive execution splits a value
+        # too large for one), so a partition folder holds few files, not one per task.
+        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(target)
+    else:
+        df.write.mode("overwrite").parquet(target)
     return df.sparkSession.read.schema(df.schema).parquet(target).select(*df.columns)
 
 

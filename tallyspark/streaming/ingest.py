@@ -81,5 +81,8 @@ def ingest_events(spark: SparkSession, source: str, target: str, max_files: int
              .trigger(availableNow=True).start())
     query.awaitTermination()
     clean = merge_slices(spark, f"{target}/_slices")
-    clean.write.mode("overwrite").partitionBy("event_date").parquet(f"{target}/clean")
+    # Rows arrive hash-partitioned by event_id; rebalancing on event_date gives each date
+    # few files, and adaptive execution splits a date that is too large for one task.
+    clean.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date") \
+         .parquet(f"{target}/clean")
     return spark.read.parquet(f"{target}/clean").select(*CLEAN_COLUMNS)
