@@ -11,7 +11,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import class_model, language, packing, records
+from tallyspark.llm import class_model, language, packing, quality, records
 from tallyspark.llm.exact_copies import find_exact_copies
 from tallyspark.session import scratch_path
 
@@ -56,3 +56,9 @@ def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_model.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, perplexity and the quality verdict of every document."""
+    return quality.judge_documents(documents(spark, data_dir)).select(
+        "doc_id", *quality.COUNTS, "base_failed", "kept", "log_perplexity", "low", "high")
