@@ -11,7 +11,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import class_model, language, packing, quality, records
+from tallyspark.llm import class_model, language, licenses, mixing, packing, quality, records
 from tallyspark.llm.exact_copies import find_exact_copies
 from tallyspark.session import scratch_path
 
@@ -62,3 +62,30 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, perplexity and the quality verdict of every document."""
     return quality.judge_documents(documents(spark, data_dir)).select(
         "doc_id", *quality.COUNTS, "base_failed", "kept", "log_perplexity", "low", "high")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    phrases = F.filter("spans", lambda s: s["exact"])
+    labels = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+    starts = F.transform(phrases, lambda s: s["first_word"].cast("long"))
+    return licenses.find_notices(documents(spark, data_dir)).select(
+        "doc_id", F.col("n_words").cast("long").alias("n_words"), F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"), labels(phrases).alias("base_labels"),
+        labels(F.col("spans")).alias("labels"), F.coalesce(F.array_max(F.transform("spans", lambda s: s["share"])), F.lit(0.0)).alias("score"))
+
+
+# Share of the corpus's tokens that each kind of document should have.
+DOMAIN_TARGETS = {"good": 0.9, "poor": 0.1, "toxic": 0.0}
+
+
+def labelled_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of labels as one domain per document."""
+    return spark.read.parquet(f"{data_dir}/labels.parquet").select(
+        "doc_id", F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor").alias("domain"))
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to use each document so that the domains' tokens match their targets."""
+    rates = mixing.mix(documents(spark, data_dir), labelled_domains(spark, data_dir), DOMAIN_TARGETS)
+    return rates.select("doc_id", "tokens", "posterior", "rate")
