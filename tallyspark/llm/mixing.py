@@ -76,13 +76,15 @@ def domain_posteriors(docs: DataFrame, weights: DataFrame, scores: Mapping[str,
     return summed.select("doc_id", "text_hash", "tokens", F.array(*(p / whole for p in parts)).alias("posterior"))
 
 
-def fit_rates(posteriors: DataFrame, targets: Mapping[str, float], steps: int = 20, tolerance: float = 1e-4) -> DataFrame:
+def fit_rates(posteriors: DataFrame, targets: Mapping[str, float], steps: int = 20, tolerance: float = 2e-3) -> DataFrame:
     """Adds ``rate``, at least 0, to documents with ``tokens`` and ``posterior``.
 
     ``targets`` gives the wanted share of all present tokens per domain, in the order of the
     posteriors; they may add up to less or more than 1. All rates start at 1. Each step moves
-    them against the gradient of the squared differences, scaled by the domains' overlap, and
-    sets negative ones to 0. It ends when all totals are within ``tolerance`` of all tokens, or
+    them against the gradient of the squared differences and sets negative ones to 0. A domain's
+    part of the gradient is divided by its overlap with all domains, which keeps steps from
+    overshooting, and left out once the domain is near its target: documents with a small
+    probability of an unwanted domain are then not punished for it. It ends when all totals are within ``tolerance`` of all tokens, or
     the best that non-negative rates allow is reached.
     """
     n = len(targets)
@@ -101,8 +103,8 @@ def fit_rates(posteriors: DataFrame, targets: Mapping[str, float], steps: int =
         if np.abs(missed).max() <= tolerance * total or before is not None and np.abs(missed - before).max() <= 1e-6 * total:
             break
         before = missed
-        overlap = np.array(sums[n + 1:], float).reshape(n, n) + np.eye(n) * 1e-6 * total
-        step = np.linalg.solve(overlap, missed)
+        overlap = np.array(sums[n + 1:], float).reshape(n, n).sum(axis=1)
+        step = np.where(np.abs(missed) > tolerance * total, missed / np.maximum(overlap, 1e-9), 0.0)
         rate = F.greatest(F.lit(0.0), rate - sum((p[i] * float(step[i]) for i in range(1, n)), p[0] * float(step[0])))
     return posteriors.withColumn("rate", rate)
 
