@@ -11,7 +11,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import class_model, language, licenses, mixing, packing, quality, records
+from tallyspark.llm import class_model, language, licenses, mixing, packing, quality, records, set_join
 from tallyspark.llm.exact_copies import find_exact_copies
 from tallyspark.session import scratch_path
 
@@ -89,3 +89,8 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to use each document so that the domains' tokens match their targets."""
     rates = mixing.mix(documents(spark, data_dir), labelled_domains(spark, data_dir), DOMAIN_TARGETS)
     return rates.select("doc_id", "tokens", "posterior", "rate")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their four-word shingles."""
+    return set_join.link_similar(documents(spark, data_dir), words=4, percent=85)
