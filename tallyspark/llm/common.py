@@ -32,3 +32,28 @@ def broadcast_up_to(df: DataFrame, rows: int) -> DataFrame:
     """``df`` (stored, of narrow rows) with a broadcast hint if it has at most ``rows`` rows.
     Larger tables are left to a shuffled join."""
     return F.broadcast(df) if df.count() <= rows else df
+
+
+ROWS_TO_BROADCAST = 300_000  # of an id and a hash
+
+
+def row_hash(docs: DataFrame) -> Column:
+    """64 bits that tell rows of documents apart by id and text."""
+    return F.xxhash64(docs["doc_id"], docs["text"])
+
+
+def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """``docs``, with all its columns, without the rows that no verdict keeps.
+
+    ``verdicts`` has doc_id, row_hash and kept for every row. Of rows with the same id and text
+    as many stay as were kept, or one if the verdicts kept a part of them.
+    """
+    by_key = verdicts.groupBy("doc_id", "row_hash").agg(F.count_if("kept").alias("stay"), F.count("*").alias("n"))
+    changed = store(by_key.where("stay < n").select(F.col("doc_id").alias("_id"), F.col("row_hash").alias("_hash"), "stay"), "changed-rows")
+    same = lambda rows: docs["doc_id"].eqNullSafe(rows["_id"]) & (row_hash(docs) == rows["_hash"])
+    left = docs.join(broadcast_up_to(changed, ROWS_TO_BROADCAST), same(changed), "left_anti")
+    partly = changed.where("stay > 0").drop("stay")
+    if partly.isEmpty():
+        return left
+    one = docs.join(broadcast_up_to(partly, ROWS_TO_BROADCAST), same(partly), "left_semi")
+    return left.unionByName(one.dropDuplicates(["doc_id", "text"]))

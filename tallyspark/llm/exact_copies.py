@@ -24,10 +24,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import broadcast_up_to, store
+from tallyspark.llm.common import broadcast_up_to, keep_rows, row_hash, store
 
 SUSPECT_KEYS_TO_BROADCAST = 1_000_000  # 8-byte keys
-DROPPED_ROWS_TO_BROADCAST = 300_000
 
 
 def golomb_encode(values: np.ndarray) -> bytes:
@@ -78,7 +77,7 @@ def _suspects(docs: DataFrame) -> DataFrame:
         own["rank"], own["repeated"], own["message"] = place - first[owner[place]], count[place] > 1, None
         yield own
         sent = [i for i in range(owners) if first[i] < first[i + 1]]
-        yield pd.DataFrame({"doc_id": None, "text_sha256": None, "_row": None, "sender": sender, "owner": sent,
+        yield pd.DataFrame({"doc_id": None, "text_sha256": None, "row_hash": None, "_row": None, "sender": sender, "owner": sent,
                             "rank": None, "repeated": None,
                             "message": [golomb_encode(prints[first[i]:first[i + 1]]) for i in sent]})
 
@@ -89,19 +88,21 @@ def _suspects(docs: DataFrame) -> DataFrame:
         return pd.DataFrame({"sender": messages["sender"], "owner": messages["owner"],
                              "bitmap": [np.packbits(s).tobytes() for s in shared]})
 
-    digests = docs.select(F.col("doc_id").cast("long"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
+    digests = docs.select(F.col("doc_id").cast("long"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"),
+                          row_hash(docs).alias("row_hash"))
     exchange = store(digests.withColumn("print", F.shiftrightunsigned(F.xxhash64("text_sha256"), 64 - bits)).mapInPandas(
-        send, "doc_id long, text_sha256 string, _row long, sender int, owner int, rank int, repeated boolean, message binary"),
+        send, "doc_id long, text_sha256 string, row_hash long, _row long, sender int, owner int, rank int, repeated boolean, message binary"),
         "fingerprints")
     answers = (exchange.where("message is not null").select("sender", "owner", "message").groupBy("owner")
                .applyInPandas(answer, "sender int, owner int, bitmap binary"))
     bit = F.expr("(cast(conv(hex(substring(bitmap, rank div 8 + 1, 1)), 16, 10) as int) >> (7 - rank % 8)) & 1")
     return exchange.where("message is null").join(answers, ["sender", "owner"]).select(
-        "doc_id", "text_sha256", "_row", (F.col("repeated") | (bit == 1)).alias("suspect"))
+        "doc_id", "text_sha256", "row_hash", "_row", (F.col("repeated") | (bit == 1)).alias("suspect"))
 
 
 def find_exact_copies(docs: DataFrame) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text): doc_id, keep_id, group_size, kept, text_sha256.
+    """One row per row of ``docs`` (doc_id, text): doc_id, keep_id, group_size, kept, text_sha256
+    and row_hash (64 bits).
 
     Texts are equal if their bytes are; a null text equals an empty one. Of equal texts the
     row with the largest doc_id stays (a null id is the smallest); if that row is repeated,
@@ -121,25 +122,13 @@ def find_exact_copies(docs: DataFrame) -> DataFrame:
         F.when(F.col("different_texts") == 1, F.col("group_size")).otherwise(
             F.raise_error(F.lit("two different texts have the same SHA-256"))).alias("group_size")), "copy-groups")
     found = suspects.join(groups, "text_sha256").select(
-        "doc_id", "keep_id", "group_size", (F.col("_row") == F.col("_keep_row")).alias("kept"), "text_sha256")
+        "doc_id", "keep_id", "group_size", (F.col("_row") == F.col("_keep_row")).alias("kept"), "text_sha256", "row_hash")
     unique = rows.where("not suspect").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"),
-        "text_sha256")
+        "text_sha256", "row_hash")
     return unique.unionByName(found)
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with all its columns, without the rows that ``find_exact_copies`` drops."""
-    found = store(find_exact_copies(docs), "exact-copies")
-    marked = docs.withColumn("_sha", F.sha2(F.coalesce("text", F.lit("")), 256))
-    same = lambda other: F.col("doc_id").eqNullSafe(other["_id"]) & (F.col("_sha") == other["_digest"])
-    by_row = found.groupBy(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest")).agg(
-        F.max("kept").alias("kept"), F.count("*").alias("n"))
-    dropped = store(by_row.where("not kept").select("_id", "_digest"), "dropped-copies")
-    left = marked.join(broadcast_up_to(dropped, DROPPED_ROWS_TO_BROADCAST), same(dropped), "left_anti")
-    repeated = store(by_row.where("kept and n > 1").select("_id", "_digest"), "repeated-rows")
-    if not repeated.isEmpty():  # the same id and text in several rows: one of them stays
-        few = broadcast_up_to(repeated, DROPPED_ROWS_TO_BROADCAST)
-        left = left.join(few, same(repeated), "left_anti").unionByName(
-            left.join(few, same(repeated), "left_semi").dropDuplicates(["doc_id", "_sha"]))
-    return left.drop("_sha")
+    return keep_rows(docs, find_exact_copies(docs))

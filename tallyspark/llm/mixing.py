@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import store
+from tallyspark.llm.common import keep_rows, row_hash, store
 
 LABELLED_DOCUMENTS = 20_000  # bound of the classifier's sample
 TELLING_WORDS = 100
@@ -58,22 +58,22 @@ def learn_domains(docs: DataFrame, labels: DataFrame, max_documents: int = LABEL
 
 
 def domain_posteriors(docs: DataFrame, weights: DataFrame, scores: Mapping[str, float]) -> DataFrame:
-    """doc_id, a hash of the text, tokens (words and runs of punctuation) and ``posterior`` (one probability per domain,
+    """doc_id, row_hash, tokens (words and runs of punctuation) and ``posterior`` (one probability per domain,
     in the order of ``scores``) for every row of ``docs``. A null text has no tokens and gets the
     probabilities of a text without telling words."""
     words = [r.word for r in weights.collect()]
     lexicon = F.array(*map(F.lit, words)) if words else F.array().cast("array<string>")
-    found = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"), _words("text").alias("words"))
-    found = found.select("row", "doc_id", "text_hash", F.size(F.array_remove("words", "")).cast("long").alias("tokens"),
+    found = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", row_hash(docs).alias("row_hash"), _words("text").alias("words"))
+    found = found.select("row", "doc_id", "row_hash", F.size(F.array_remove("words", "")).cast("long").alias("tokens"),
                          F.explode_outer(F.array_intersect("words", lexicon)).alias("word"))
     n = range(len(scores))
-    summed = found.join(F.broadcast(weights), "word", "left").groupBy("row", "doc_id", "text_hash", "tokens").agg(
+    summed = found.join(F.broadcast(weights), "word", "left").groupBy("row", "doc_id", "row_hash", "tokens").agg(
         *(F.coalesce(F.sum(f"w{i}"), F.lit(0.0)).alias(f"s{i}") for i in n))
     logs = [F.col(f"s{i}") + s for i, s in enumerate(scores.values())]
     most = F.greatest(*logs) if len(logs) > 1 else logs[0]
     parts = [F.exp(x - most) for x in logs]
     whole = sum(parts[1:], parts[0])
-    return summed.select("doc_id", "text_hash", "tokens", F.array(*(p / whole for p in parts)).alias("posterior"))
+    return summed.select("doc_id", "row_hash", "tokens", F.array(*(p / whole for p in parts)).alias("posterior"))
 
 
 def fit_rates(posteriors: DataFrame, targets: Mapping[str, float], steps: int = 20, tolerance: float = 2e-3) -> DataFrame:
@@ -110,7 +110,7 @@ def fit_rates(posteriors: DataFrame, targets: Mapping[str, float], steps: int =
 
 
 def mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float]) -> DataFrame:
-    """doc_id, text_hash, tokens, posterior and rate for every row of ``docs`` (doc_id, text).
+    """doc_id, row_hash, tokens, posterior and rate for every row of ``docs`` (doc_id, text).
 
     ``targets`` maps each domain of ``labels`` to its wanted share of tokens; domains that are
     not labelled are left out, labelled ones without a target get 0.
@@ -122,5 +122,4 @@ def mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float]) -> Dat
 
 def use_whole_copies(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """``docs`` without the rows whose rate rounds to no copy at all. All columns stay."""
-    unused = rates.where("rate < 0.5").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    return docs.join(unused, docs["doc_id"].eqNullSafe(unused["_id"]) & (F.xxhash64(docs["text"]) == unused["_hash"]), "left_anti")
+    return keep_rows(docs, rates.withColumn("kept", F.col("rate") >= 0.5))

@@ -36,7 +36,7 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which row of each group of equal texts stays."""
-    return find_exact_copies(documents(spark, data_dir))
+    return find_exact_copies(documents(spark, data_dir)).drop("row_hash")
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,4 +93,4 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their four-word shingles."""
-    return set_join.link_similar(documents(spark, data_dir), words=4, percent=85)
+    return set_join.link_similar(documents(spark, data_dir), words=4, percent=85).drop("row_hash")

@@ -25,10 +25,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import broadcast_up_to, shuffle_partitions, store, utf8
+from tallyspark.llm.common import broadcast_up_to, keep_rows, row_hash, shuffle_partitions, store, utf8
 from tallyspark.llm.components import connected_components
 from tallyspark.llm.exact_copies import golomb_decode, golomb_encode
 
@@ -61,10 +61,6 @@ def _least_common(size: np.ndarray | int, percent: int) -> np.ndarray | int:
     return -(-percent * size // 100)
 
 
-def _key(docs: DataFrame) -> Column:
-    return F.xxhash64(docs["doc_id"], docs["text"])
-
-
 def _shared_shingles(docs: DataFrame, words: int) -> DataFrame:
     """doc_id, key, n_shingles, digest (of the set) and how many shingles occur elsewhere too."""
     owners, bits = shuffle_partitions(docs), min(60, math.ceil(math.log2(docs.count() + 2)) + 22)
@@ -135,7 +131,7 @@ def _shared_shingles(docs: DataFrame, words: int) -> DataFrame:
         return pd.DataFrame({"sender": group["sender"].iloc[0], "place": np.arange(len(total)), "shared": total})
 
     schema = "doc_id long, key long, n_shingles int, digest binary, sender long, place int, owner int, hashes binary, places binary"
-    sent = store(docs.select(F.col("doc_id").cast("long"), _key(docs).alias("key"), utf8("text").alias("text")).mapInArrow(send, schema), "shingles")
+    sent = store(docs.select(F.col("doc_id").cast("long"), row_hash(docs).alias("key"), utf8("text").alias("text")).mapInArrow(send, schema), "shingles")
     shared = (sent.where("owner is not null").select("owner", "sender", "hashes", "places").groupBy("owner")
               .applyInPandas(count, "sender long, counts binary").groupBy("sender").applyInPandas(add, "sender long, place int, shared long"))
     return (sent.where("owner is null").select(*names[:6]).join(shared, ["sender", "place"], "left")
@@ -160,7 +156,8 @@ def _links(compared: DataFrame, percent: int) -> DataFrame:
 
 
 def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id.
+    """One row per row of ``docs`` (doc_id, text): doc_id, row_hash, n_shingles,
+    component_id.
 
     Documents link if 100 * intersection >= ``percent`` * union of their sets of ``words``-word
     shingles. component_id is the smallest doc_id that links reach, its own included. A null or
@@ -179,7 +176,7 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
                                               pa.array([f.tobytes() for f in found], pa.binary())], ["key", "n", "hashes"])
 
     keys = same.select(F.col("set_key").alias("key"))
-    texts = docs.select(_key(docs).alias("key"), utf8("text").alias("text")).join(broadcast_up_to(keys, _KEYS_TO_BROADCAST), "key", "left_semi")
+    texts = docs.select(row_hash(docs).alias("key"), utf8("text").alias("text")).join(broadcast_up_to(keys, _KEYS_TO_BROADCAST), "key", "left_semi")
     sets = store(texts.mapInArrow(read_sets, "key long, n long, hashes binary").dropDuplicates(["key"]), "sets")
 
     def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,5 +223,14 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
         "digest", "least_id", F.coalesce("component", "set_key").alias("component"))
     named = store(whole.withColumn("component_id", F.min("least_id").over(Window.partitionBy("component"))).select("digest", "component_id"), "named-sets")
     return rows.join(named, "digest", "left").select(
-        "doc_id", F.col("n_shingles").cast("long").alias("n_shingles"),
+        "doc_id", F.col("key").alias("row_hash"), F.col("n_shingles").cast("long").alias("n_shingles"),
         F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
+
+
+def keep_one_of_linked(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs``, with all its columns, with one row of each linked group: that of its smallest
+    doc_id. Rows without words stay."""
+    linked = link_similar(docs, words, percent)
+    first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    verdicts = linked.withColumn("kept", first | (F.col("n_shingles") == 0))
+    return keep_rows(docs, verdicts)
