@@ -11,26 +11,30 @@ from tallyspark.llm.common import store
 def connected_components(links: DataFrame, max_steps: int = 60) -> DataFrame:
     """node and component (its smallest node) for every node of the links a, b (long).
 
-    Each step links every node to the smallest node around it, and what it was linked to as
-    well, so paths get shorter by half and large groups soon become stars. Minima are
+    Two steps alternate: every node passes the smallest node around it first to its larger and
+    then to its smaller neighbours, which shortens paths until every group is a star. Minima are
     aggregated before they are shuffled; no node's neighbours are gathered. Self-links and
     repeated links do no harm; no links give an empty result.
     """
     edges = store(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to")).distinct(), "links")
+    loops = edges.where("node = `to`")
+    edges = edges.where("node > `to`")
+    seen = None
     for _ in range(max_steps):
         both = edges.unionByName(edges.select(F.col("to").alias("node"), F.col("node").alias("to")))
-        least = store(both.groupBy("node").agg(F.least(F.min("to"), F.col("node")).alias("root")), "roots")
-        # Every link (node, to) becomes a link of both ends to the smallest node around node.
-        stepped = edges.join(least, "node").select(F.col("to").alias("node"), F.col("root").alias("to")).unionByName(
-            least.select("node", F.col("root").alias("to")))
-        stepped = store(stepped.select(F.greatest("node", "to").alias("node"), F.least("node", "to").alias("to")).distinct(), "links")
-        # Done when all nodes point at roots, and roots at themselves only.
-        open_ends = stepped.where("node <> `to`").select(F.col("node").alias("n1"), F.col("to").alias("t1"))
-        waiting = open_ends.groupBy("n1").agg(F.min("t1").alias("t1"), F.count("*").alias("n")).where("n > 1").limit(1).count() or (
-            open_ends.join(open_ends.select(F.col("n1").alias("t1")).distinct(), "t1", "left_semi").limit(1).count())
-        edges = stepped
-        if not waiting:
+        least = both.groupBy("node").agg(F.least(F.min("to"), F.col("node")).alias("least"))
+        # Links to larger neighbours run from them to this node, so they are those of ``edges``.
+        edges = (edges.select(F.col("to").alias("node"), F.col("node").alias("larger")).join(least, "node")
+                 .select(F.col("larger").alias("node"), F.col("least").alias("to")).distinct())
+        edges = store(edges, "links")
+        least = edges.groupBy("node").agg(F.min("to").alias("least"))
+        smaller = edges.join(least, "node").where("`to` > least").select(F.col("to").alias("node"), F.col("least").alias("to"))
+        edges = store(smaller.unionByName(least.withColumnRenamed("least", "to")).distinct(), "links")
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "to").cast("decimal(38,0)"))).first()
+        if now == seen:
             break
+        seen = now
     else:
         raise RuntimeError("links did not settle")
-    return edges.groupBy("node").agg(F.min("to").alias("component"))
+    roots = edges.select(F.col("to").alias("node")).unionByName(loops.select("node").join(edges, "node", "left_anti")).distinct()
+    return edges.select("node", F.col("to").alias("component")).unionByName(roots.withColumn("component", F.col("node")))
