@@ -32,7 +32,7 @@ class WordEncoder:
     corpus. Words are split at ASCII white space only.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 1_500_000):
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
         vocabulary = self._tokenizer.get_vocab()
