@@ -32,7 +32,7 @@ from tallyspark.llm.common import broadcast_up_to, keep_rows, row_hash, shuffle_
 from tallyspark.llm.components import connected_components
 from tallyspark.llm.exact_copies import golomb_decode, golomb_encode
 
-_SENT_TOGETHER = 4_000_000  # shingles a task holds before it sends them
+_SENT_TOGETHER = 1_000_000  # shingles a task holds before it sends them
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _KEYS_TO_BROADCAST = 1_000_000
 
