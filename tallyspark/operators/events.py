@@ -21,10 +21,9 @@ def first_deliveries(events: DataFrame, key: str = "event_id", order: str = "rec
     shuffle on the (near-unique) key; no window over the whole log is needed.
     """
     cols = keep if keep is not None else [c for c in events.columns if c != key]
-    packed = F.struct(*[F.col(c) for c in cols])
-    return (events.groupBy(key)
-            .agg(F.min_by(packed, F.col(order)).alias("_row"))
-            .select(key, *[F.col(f"_row.{c}").alias(c) for c in cols]))
+    # Rows with one key and order value are copies, so columns can be picked one by one; with
+    # fixed-width columns only, this aggregates by hash and sorts nothing.
+    return events.groupBy(key).agg(*[F.min_by(c, order).alias(c) for c in cols])
 
 
 def clean_events(events: DataFrame, names: list[str] | None = None,

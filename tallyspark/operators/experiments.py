@@ -375,14 +375,17 @@ def hash_buckets(units: DataFrame, n: int = 101, agg: str = "sum", value: str =
 
 def power_curve(counts: DataFrame, experiments: DataFrame, alpha: float = 0.05, grid_points: int = 50,
                 lo: float = 0.01, hi: float = 0.15) -> DataFrame:
-    """Power at a grid of MDEs plus the experiment's own MDE, from control rate and size."""
+    """Power at a grid of MDEs plus the experiment's own MDE, from control rate and size.
+
+    A grid point that equals the own MDE up to rounding is left out."""
     step = (hi - lo) / (grid_points - 1)
     grid = F.array(*[F.lit(lo + i * step) for i in range(grid_points)])
     base = (counts.where(F.col("n_control") > 0)
             .join(experiments.select("experiment_id", F.col("mde").alias("_own")), "experiment_id")
             .select("experiment_id", S.div("conv_control", "n_control").alias("_p"),
                     F.col("n_control").alias("_n"),
-                    F.explode(F.array_distinct(F.array_union(grid, F.array("_own")))).alias("mde")))
+                    F.explode(F.concat(F.filter(grid, lambda g: F.coalesce(F.abs(g - F.col("_own")) > 1e-9, F.lit(True))),
+                                       F.array_compact(F.array("_own")))).alias("mde")))
     power = S.power_at("_p", "_n", "mde", alpha)
     return base.select("experiment_id", "mde", power.alias("power")).withColumn("adequate", F.col("power") >= 0.8)
 

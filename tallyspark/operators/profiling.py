@@ -30,7 +30,7 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
                                  F.col(f"`{f.name}`").alias("missing")) for f in df.schema.fields])
     return (counts.select(F.col("__rows").alias("row_count"), F.inline(entries))
             .select(F.lit(table_name).alias("table_name"), "column_name", "type", "row_count", "missing",
-                    (F.lit(100.0) * F.col("missing") / F.col("row_count")).alias("missing_pct")))
+                    F.try_divide(F.lit(100.0) * F.col("missing"), F.col("row_count")).alias("missing_pct")))
 
 
 def value_distribution(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -15,11 +15,16 @@ from tallyspark.functions import stats as S
 PERIODS = 12
 
 
+def observed(events: DataFrame, first: str = "2024-01-01", last: str = "2024-12-31") -> DataFrame:
+    """Events of the observed calendar window. Repeated deliveries share their event time, so the
+    filter may run in the scan, before they are reduced."""
+    return events.where((F.col("event_ts") >= F.lit(first).cast("timestamp_ntz"))
+                        & (F.col("event_ts") < F.date_add(F.lit(last).cast("date"), 1).cast("timestamp_ntz")))
+
+
 def active_months(events: DataFrame, first: str = "2024-01-01", last: str = "2024-12-31") -> DataFrame:
     """Distinct (user_id, month) with at least one event in the observed calendar window."""
-    ev = events.where((F.col("event_ts") >= F.lit(first).cast("timestamp_ntz"))
-                      & (F.col("event_ts") < F.date_add(F.lit(last).cast("date"), 1).cast("timestamp_ntz")))
-    return ev.select("user_id", F.trunc(F.to_date("event_ts"), "month").alias("month")).distinct()
+    return observed(events, first, last).select("user_id", F.trunc(F.to_date("event_ts"), "month").alias("month")).distinct()
 
 
 def cohort_matrix(users: DataFrame, months: DataFrame, by: list[str] | None = None,

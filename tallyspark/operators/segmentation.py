@@ -52,16 +52,17 @@ def user_features(users: DataFrame, ledger: DataFrame, balances: DataFrame, logi
     log = logins.groupBy("user_id").agg(F.count(F.lit(1)).alias("_logins"))
     j = (u.join(led, "user_id", "left").join(sav, "user_id", "left").join(log, "user_id", "left")
           .join(plans, "user_id", "left"))
-    months = F.col("_months").cast("double")
+    # Users who signed up after the period have no month in it, and a rate of 0.
+    per_month = lambda total: F.coalesce(F.try_divide(total, F.col("_months").cast("double")), F.lit(0.0))
     return j.select(
         "user_id",
-        (F.coalesce("_buys", F.lit(0)) / months).alias("monthly_tx_count"),
+        per_month(F.coalesce("_buys", F.lit(0))).alias("monthly_tx_count"),
         F.coalesce("_buy_avg", F.lit(0.0)).alias("avg_tx_value_eur"),
         F.coalesce("_sav", F.lit(0.0)).alias("savings_balance_eur"),
         S.div(F.coalesce("_logins", F.lit(0)), F.col("tenure_days") / 7).alias("logins_per_week"),
-        (F.coalesce("_p2p", F.lit(0)) / months).alias("p2p_transfers_month"),
+        per_month(F.coalesce("_p2p", F.lit(0))).alias("p2p_transfers_month"),
         "tenure_days",
-        (F.coalesce("_rev", F.lit(0.0)) / months).alias("monthly_revenue"),
+        per_month(F.coalesce("_rev", F.lit(0.0))).alias("monthly_revenue"),
         (F.coalesce("current_plan", F.lit("free")) != "free").alias("is_premium"))
 
 
@@ -211,18 +212,24 @@ def uniform_sample(df: DataFrame, n: int, seed: int = 42, key: str = "user_id")
 _SIL_SCHEMA = T.StructType([T.StructField("cluster", T.IntegerType()), T.StructField("s", T.DoubleType())])
 
 
-def silhouette_values(sample: DataFrame, cols: list[str] = Z_NAMES, max_rows: int = 10000) -> DataFrame:
-    """Euclidean silhouette of every row of a bounded sample against the whole sample.
+def silhouette_values(sample: DataFrame, cols: list[str] = Z_NAMES, max_rows: int = 10000,
+                      rows: DataFrame | None = None) -> DataFrame:
+    """Euclidean silhouette of every row of ``rows`` (default: the sample) against a bounded sample.
+
+    With ``rows``, both tables need user_id: a user's distance to itself does not count. The
+    sample's size sets the precision of the means, not which users are scored.
 
     The sample (at most ``max_rows`` rows of ``cluster`` and ``cols``) is broadcast once;
     its rows are spread over several tasks, each computing its rows' distances to the
     whole sample with NumPy, so the quadratic work runs in parallel.
     """
-    rows = sample.select(F.col("cluster").cast("int"), *cols).limit(max_rows + 1).toPandas()
+    scored, ids = (sample, []) if rows is None else (rows, ["user_id"])
+    rows = sample.select(F.col("cluster").cast("int"), *cols, *ids).limit(max_rows + 1).toPandas()
     if len(rows) > max_rows:
         raise ValueError(f"silhouette sample exceeds {max_rows} rows")
     spark = sample.sparkSession
-    ref = spark.sparkContext.broadcast((rows["cluster"].to_numpy(), rows[cols].to_numpy(dtype=float)))
+    ref = spark.sparkContext.broadcast((rows["cluster"].to_numpy(), rows[cols].to_numpy(dtype=float),
+                                        rows["user_id"].to_numpy() if ids else None))
 
     def distances(x, pts):
         """Euclidean distances of rows ``x`` to every reference point, one feature at a time."""
@@ -232,7 +239,7 @@ def silhouette_values(sample: DataFrame, cols: list[str] = Z_NAMES, max_rows: in
         return np.sqrt(d2)
 
     def score(batches):
-        labels, pts = ref.value
+        labels, pts, known = ref.value
         uniq = np.unique(labels)
         counts = np.array([(labels == c).sum() for c in uniq], dtype=float)
         members = [labels == c for c in uniq]
@@ -246,16 +253,18 @@ def silhouette_values(sample: DataFrame, cols: list[str] = Z_NAMES, max_rows: in
                 d = distances(x, pts)
                 sums = np.stack([d[:, m].sum(axis=1) for m in members], axis=1)
                 own = np.searchsorted(uniq, lab)
-                n_own = counts[own]
-                a = np.where(n_own > 1, sums[np.arange(len(lab)), own] / np.maximum(n_own - 1, 1), 0.0)
+                others = counts[own] - (1 if known is None else np.isin(part["user_id"].to_numpy(), known))
+                a = np.where(others > 0, sums[np.arange(len(lab)), own] / np.maximum(others, 1), 0.0)
                 means = sums / counts[None, :]
                 means[np.arange(len(lab)), own] = np.inf
                 b_ = means.min(axis=1) if len(uniq) > 1 else np.zeros(len(lab))
                 denom = np.maximum(a, b_)
-                s = np.where((n_own > 1) & (denom > 0), (b_ - a) / np.where(denom > 0, denom, 1), 0.0)
+                s = np.where((others > 0) & (denom > 0), (b_ - a) / np.where(denom > 0, denom, 1), 0.0)
                 yield pd.DataFrame({"cluster": lab.astype("int32"), "s": s})
+    if ids:
+        return scored.select("cluster", *cols, *ids).mapInPandas(score, _SIL_SCHEMA)
     tasks = max(1, min(spark.sparkContext.defaultParallelism, len(rows) // 500))
-    return sample.select("cluster", *cols).repartition(tasks).mapInPandas(score, _SIL_SCHEMA)
+    return scored.select("cluster", *cols).repartition(tasks).mapInPandas(score, _SIL_SCHEMA)
 
 
 def silhouette_summary(values: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -292,19 +301,20 @@ def defining_feature(zscores: DataFrame) -> DataFrame:
 
 
 def adjusted_rand(labels: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
-    """Adjusted Rand index of two labellings, from cell and margin pair counts (one row)."""
-    x = labels.where(F.col(a).isNotNull() & F.col(b).isNotNull())
-    pairs = F.col("_n") * (F.col("_n") - 1) / 2.0
-
-    def pair_sum(*keys):
-        return x.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.sum(pairs)).scalar()
-    big_x, big_a, big_b = pair_sum(a, b), pair_sum(a), pair_sum(b)
-    users = x.agg(F.count(F.lit(1))).scalar()
-    t = users * (users - 1) / 2.0
-    expected = big_a * big_b / t
-    denom = (big_a + big_b) / 2 - expected
-    ari = F.when(denom != 0, (big_x - expected) / denom).otherwise(F.lit(1.0))
-    return labels.sparkSession.range(1).select(users.cast("long").alias("users"), ari.alias("ari"))
+    """Adjusted Rand index of two labellings, from cell and margin pair counts (one row).
+
+    It is 1 when chance alone explains any agreement, as with fewer than two users."""
+    cells = labels.where(F.col(a).isNotNull() & F.col(b).isNotNull()).groupBy(F.col(a).alias("_a"), F.col(b).alias("_b")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    pairs = lambda n: n * (n - 1) / 2.0
+    # Both margins and the total come from the small table of cells.
+    margins = cells.cube("_a", "_b").agg(F.sum("_n").alias("_n"), F.grouping("_a").alias("_no_a"), F.grouping("_b").alias("_no_b"))
+    total = lambda no_a, no_b: F.coalesce(F.sum(F.when((F.col("_no_a") == no_a) & (F.col("_no_b") == no_b), pairs(F.col("_n")))), F.lit(0.0))
+    sums = margins.agg(F.coalesce(F.max("_n"), F.lit(0)).cast("long").alias("users"), total(0, 0).alias("_x"), total(0, 1).alias("_in_a"),
+                       total(1, 0).alias("_in_b"))
+    expected = F.coalesce(F.try_divide(F.col("_in_a") * F.col("_in_b"), pairs(F.col("users"))), F.lit(0.0))
+    denom = (F.col("_in_a") + F.col("_in_b")) / 2 - expected
+    return sums.select("users", F.coalesce(F.try_divide(F.col("_x") - expected, denom), F.lit(1.0)).alias("ari"))
 
 
 def segment_profiles(segments: DataFrame, features: DataFrame) -> DataFrame:

@@ -28,7 +28,10 @@ def units(spark: SparkSession, data_dir: str, parts: tuple[str, ...] = E.ALL_PAR
     t = Tables(spark, data_dir)
     events = None
     if "converted" in parts or "churn" in parts:
-        events = clean_events(t.app_events, columns=("user_id", "event_name", "event_ts"))
+        outcomes = None
+        if "churn" not in parts:  # conversions need only the registered outcome events
+            outcomes = [r[0].rpartition("_")[0] for r in t.experiments.select("primary_metric").collect() if r[0]]
+        events = clean_events(t.app_events, outcomes, columns=("user_id", "event_name", "event_ts"))
     return E.experiment_units(t.experiments, t.assignments, events, t.card_txns, t.plan_changes, parts)
 
 

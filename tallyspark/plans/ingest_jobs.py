@@ -15,7 +15,7 @@ from tallyspark.operators.ledger import LEDGER_COLUMNS, clean_ledger
 from tallyspark.operators.retention import current_plans
 from tallyspark.session import scratch_path
 from tallyspark.sources import store
-from tallyspark.sources.tables import Tables, table_path
+from tallyspark.sources.tables import SCHEMAS, Tables, table_path
 from tallyspark.streaming.ingest import ingest_events
 
 DIMENSION_COLUMNS = ["user_id", "signup_ts", "channel", "device", "age_group", "country", "current_plan",
@@ -30,7 +30,7 @@ def merge_ledger(txns: DataFrame, target: str) -> DataFrame:
     """Validate a batch of ledger rows, quarantine rows without a euro amount and upsert
     the rest into the ledger table on txn_id."""
     good, bad = clean_ledger(txns)
-    store.commit(bad, f"{target}/quarantine")
+    store.upsert(bad.dropDuplicates(["txn_id"]), f"{target}/quarantine", ["txn_id"])
     return store.upsert(good, f"{target}/ledger", ["txn_id"]).select(*LEDGER_COLUMNS)
 
 
@@ -55,6 +55,8 @@ def merge_user_dimension(users: DataFrame | None, plan_changes: DataFrame | None
     ids = touched[0] if len(touched) == 1 else touched[0].unionByName(touched[1])
     ids = ids.distinct()
     signups = store.latest(spark, f"{target}/signups")
+    if signups is None:  # plan changes came first; they wait in the history
+        signups = spark.createDataFrame([], SCHEMAS["app_users"])
     history = store.latest(spark, f"{target}/plan_history")
     people = signups.join(ids, "user_id", "left_semi")
     rows = people.select("user_id", "signup_ts", clean_label("channel").alias("channel"),

@@ -18,7 +18,7 @@ MILESTONES = (1, 3, 6)
 
 
 def _months(spark: SparkSession, data_dir: str) -> DataFrame:
-    ev = clean_events(Tables(spark, data_dir).app_events, columns=("user_id", "event_ts"))
+    ev = clean_events(RT.observed(Tables(spark, data_dir).app_events), columns=("user_id", "event_ts"))
     return RT.active_months(ev)
 
 

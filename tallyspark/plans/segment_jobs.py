@@ -99,10 +99,13 @@ def stratified_sample(spark: SparkSession, data_dir: str, n: int = 5000) -> Data
 
 
 def silhouette(spark: SparkSession, data_dir: str, n: int = 5000) -> DataFrame:
-    """Silhouette of the K-cluster fit on a stratified sample of at most ``n`` users."""
+    """Silhouette of every user in the K-cluster fit, measured against a stratified reference
+    sample of at most ``n`` users."""
     assigned, z = _fit(spark, data_dir)
-    sample = SG.stratified_sample(cut_lineage(assigned), n).join(z, "user_id")
-    return SG.silhouette_summary(SG.silhouette_values(sample, SG.Z_NAMES, 2 * n))
+    assigned = cut_lineage(assigned)
+    users = assigned.select("user_id", "cluster").join(z, "user_id")
+    sample = SG.stratified_sample(assigned, n).join(z, "user_id")
+    return SG.silhouette_summary(SG.silhouette_values(sample, SG.Z_NAMES, 2 * n, users))
 
 
 def centroid_zscores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ NULL_MARKER = "\u0000"
 
 def _options(io):
     return (io.option("header", "true").option("quote", '"').option("escape", '"')
-            .option("nullValue", NULL_MARKER).option("emptyValue", '""'))
+            .option("nullValue", NULL_MARKER)
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").option("emptyValue", '""'))
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -21,10 +22,10 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     _options(df.write.mode(mode)).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV files written by ``write_csv`` with an explicit schema.
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read CSV files with a header. Without a schema, types are inferred in an extra scan.
 
     Multi-line mode keeps quoted newlines inside a field.
     """
-    return (_options(spark.read.schema(schema)).option("emptyValue", "").option("multiLine", "true")
+    return (_options(spark.read.schema(schema) if schema else spark.read.option("inferSchema", "true")).option("emptyValue", "").option("multiLine", "true")
             .option("mode", "FAILFAST").csv(path))

@@ -178,7 +178,8 @@ def _unit_state_fn(metrics: dict[str, tuple[str, int]], windows: dict[str, tuple
                             "exposed_ts": pd.Timestamp(exp_ts[i], unit="us"), "converted": int(hit)})
                 exp_done[i] = True
         pending = [exp_ts[i] for i in range(len(exp)) if not exp_done[i]]
-        horizon = min(pending) if pending else watermark - 60 * _DAY_US
+        # An exposure up to the watermark may still arrive, and needs the events after it.
+        horizon = min([*pending, watermark])
         keep = [j for j, t in enumerate(ev_ts) if t > horizon]
         ev, ev_ts = [ev[j] for j in keep], [ev_ts[j] for j in keep]
         state.update((exp, exp_ts, exp_arm, exp_done, ev, ev_ts))
