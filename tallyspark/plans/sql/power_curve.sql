@@ -6,8 +6,9 @@ c AS (
 ),
 grid AS (
   SELECT c.experiment_id, c.p, c.n, 0.01::DOUBLE + r.range * ((0.15::DOUBLE - 0.01::DOUBLE) / 49) AS mde
-  FROM c CROSS JOIN range(50) r
-  UNION
+  FROM c JOIN experiments e USING (experiment_id) CROSS JOIN range(50) r
+  WHERE e.mde IS NULL OR abs(0.01 + r.range * (0.14 / 49) - e.mde) > 1e-9
+  UNION ALL
   SELECT c.experiment_id, c.p, c.n, e.mde FROM c JOIN experiments e USING (experiment_id)
 ),
 x AS (
