@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.common import store
 
+_LINKS_PER_TASK = 200_000
+_LEAST_TASKS = 8
+
 
 def connected_components(links: DataFrame, max_steps: int = 60) -> DataFrame:
     """node and component (its smallest node) for every node of the links a, b (long).
@@ -19,6 +24,8 @@ def connected_components(links: DataFrame, max_steps: int = 60) -> DataFrame:
     edges = store(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to")).distinct(), "links")
     loops = edges.where("node = `to`")
     edges = edges.where("node > `to`")
+    # Links never become more, so this many tasks are enough for every later step.
+    tasks = max(_LEAST_TASKS, math.ceil(edges.count() / _LINKS_PER_TASK))
     seen = None
     for _ in range(max_steps):
         both = edges.unionByName(edges.select(F.col("to").alias("node"), F.col("node").alias("to")))
@@ -26,10 +33,10 @@ def connected_components(links: DataFrame, max_steps: int = 60) -> DataFrame:
         # Links to larger neighbours run from them to this node, so they are those of ``edges``.
         edges = (edges.select(F.col("to").alias("node"), F.col("node").alias("larger")).join(least, "node")
                  .select(F.col("larger").alias("node"), F.col("least").alias("to")).distinct())
-        edges = store(edges, "links")
+        edges = store(edges.coalesce(tasks), "links")
         least = edges.groupBy("node").agg(F.min("to").alias("least"))
         smaller = edges.join(least, "node").where("`to` > least").select(F.col("to").alias("node"), F.col("least").alias("to"))
-        edges = store(smaller.unionByName(least.withColumnRenamed("least", "to")).distinct(), "links")
+        edges = store(smaller.unionByName(least.withColumnRenamed("least", "to")).distinct().coalesce(tasks), "links")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "to").cast("decimal(38,0)"))).first()
         if now == seen:
             break

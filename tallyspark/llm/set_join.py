@@ -6,10 +6,13 @@ compares all pairs, and never needs to: only groups of linked documents are repo
 1. Partitions send Golomb-coded shingle hashes to the owners of hash ranges. Owners count, for
    every document, how many of its shingles any other document has. A document with a partner
    shares at least t of its shingles, so most documents end here, without a look at pairs.
-2. Equal sets are one set from here on. Each remaining set puts its first (1 - t) of shingles
-   in hash order into index lists; linked sets meet in at least one list.
+2. Equal sets are one set from here on. Each remaining set puts the rarest (1 - t) of its
+   shingles into index lists; linked sets meet in at least one list. A set whose place in a list
+   shows that too many of its shingles are rarer, hence not shared, is skipped there. This
+   empties the lists of large groups whose members have each been changed too much to link.
 3. Lists are ordered by set size, so a set looks only at the block of lists that its size
-   allows. There it is compared with one leader, the list's first set in reach.
+   allows. There it is compared with one leader, the set with the fewest rarer shingles: in a
+   group of changed copies, the one closest to the original.
 4. Further answers come from those already computed. Sets that are linked already need no
    comparison. For two followers x and y of leaders whose similarity is known, the Jaccard
    distance obeys the triangle inequality, so |d(x, l) - d(y, l)| > 1 - t rules a pair out.
@@ -179,21 +182,25 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     texts = docs.select(row_hash(docs).alias("key"), utf8("text").alias("text")).join(broadcast_up_to(keys, _KEYS_TO_BROADCAST), "key", "left_semi")
     sets = store(texts.mapInArrow(read_sets, "key long, n long, hashes binary").dropDuplicates(["key"]), "sets")
 
-    def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n = batch.column(1).to_numpy()
-            length = n - _least_common(n, percent) + 1
-            first = [np.frombuffer(h, np.int64, count=k) for h, k in zip(batch.column(2).to_pylist(), length.tolist())]
-            if first:
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.concatenate(first)), pa.array(np.repeat(batch.column(0).to_numpy(), length)), pa.array(np.repeat(n, length)),
-                    pa.array(np.concatenate([np.arange(k) for k in length.tolist()]))], ["shingle", "key", "n", "at"])
-
-    lists = sets.mapInArrow(first_shingles, "shingle long, key long, n long, at long")
-    in_reach = Window.partitionBy("shingle").orderBy("log_n").rangeBetween(math.floor(math.log(percent / 100) * 1e6) - 1, 0)
-    lists = store(lists.withColumn("log_n", (F.log("n") * 1e6).cast("long")).withColumn("leader", F.first("key").over(in_reach))
-                  .withColumn("in_list", F.count("*").over(Window.partitionBy("shingle"))).where("in_list > 1")
-                  .drop("log_n", "in_list"), "index-lists")
+            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(b"".join(batch.column(2).to_pylist()), np.int64)),
+                                              pa.array(np.repeat(batch.column(0).to_numpy(), n)), pa.array(np.repeat(n, n))], ["shingle", "key", "n"])
+
+    shingles = sets.mapInArrow(spread, "shingle long, key long, n long")
+    times = shingles.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
+    rare_first = Window.partitionBy("key").orderBy(F.coalesce("times", F.lit(1)), "shingle")
+    reach = math.ceil(-math.log(percent / 100) * 1e6) + 1
+    in_reach = Window.partitionBy("shingle").orderBy("log_n").rangeBetween(-reach, reach)
+    need = lambda n, m: F.ceil(percent * (n + m) / (100 + percent) - 1e-9)
+    lists = (shingles.join(times, "shingle", "left").withColumn("at", F.row_number().over(rare_first).cast("long") - 1)
+             .where(F.col("times").isNotNull() & (F.col("at") <= F.col("n") - F.ceil(percent * F.col("n") / 100)))
+             .withColumn("log_n", (F.log("n") * 1e6).cast("long")).withColumn("least_n", F.min("n").over(in_reach))
+             .where(F.col("at") <= F.col("n") - need(F.col("n"), F.col("least_n")))
+             .withColumn("leader", F.min(F.struct("at", "key")).over(in_reach)["key"])
+             .withColumn("in_list", F.count("*").over(Window.partitionBy("shingle"))).where("in_list > 1"))
+    lists = store(lists.select("shingle", "key", "n", "at", "leader"), "index-lists")
     leaders = (lists.where("leader <> key").groupBy("key", "leader").count().groupBy("key")
                .agg(F.max(F.struct("count", "leader")).alias("most")).select(F.col("key").alias("a"), F.col("most.leader").alias("b")))
     compared = store(_compare(leaders, sets), "compared-leaders")
@@ -209,11 +216,10 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     entries = store(lists.select("shingle", "key", "n", "at").join(member, "key")
                     .withColumn("mixed", F.min("component").over(open_lists) < F.max("component").over(open_lists)).where("mixed").drop("mixed"), "open-lists")
     x, y = entries.alias("x"), entries.alias("y")
-    need = F.ceil(percent * (F.col("x.n") + F.col("y.n")) / (100 + percent) - 1e-9)
     left = (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.key") < F.col("y.key"))
                    & (F.col("x.component") != F.col("y.component"))
                    & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
-                   & (F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at")) >= need)
+                   & (F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at")) >= need(F.col("x.n"), F.col("y.n")))
                    & ((F.col("x.of") != F.col("y.of")) | (F.abs(F.col("x.distance") - F.col("y.distance")) <= 1 - percent / 100 + 1e-9)))
             .select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct())
     more = _links(_compare(store(left, "open-pairs"), sets), percent).select("a", "b")
