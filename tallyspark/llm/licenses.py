@@ -53,13 +53,7 @@ def words_of(text: str) -> Column:
     """Lower-case words: runs of digits, letters and characters beyond ASCII."""
     # The Kelvin sign is the only character beyond ASCII that becomes an ASCII letter in lower case.
     lower = F.lower(F.replace(F.coalesce(F.col(text), F.lit("")), F.lit("K"), F.lit("é")))
-    return F.filter(F.split(lower, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), lambda w: w != "")
-
-
-def _runs(words: Column, k: int) -> Column:
-    """k, place and hash of each run of k words; none if there are fewer."""
-    run = lambda at: F.struct(F.lit(k).alias("k"), at.alias("at"), F.xxhash64(*(F.get(words, at + j) for j in range(k))).alias("hash"))
-    return F.filter(F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - k, F.lit(0))), run), lambda r: F.size(words) >= k)
+    return F.array_remove(F.split(lower, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
 def find_notices(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES, least_share: float = 0.6, drift: int = 3) -> DataFrame:
@@ -84,10 +78,12 @@ def find_notices(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES, least_s
     runs = runs.withColumn("hash", hashes).unionByName(every, allowMissingColumns=True)
 
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), words_of("text").alias("words"))
-    places = F.concat(F.array(F.struct(F.lit(0).alias("k"), F.lit(0).alias("at"), F.lit(0).cast("long").alias("hash"))),
-                      *(_runs(F.col("words"), k) for k in sizes))
-    votes = (texts.select("row", "doc_id", "words", F.explode(places).alias("p"))
-             .select("row", "doc_id", "words", F.col("p.k").alias("k"), F.col("p.at").alias("at"), F.col("p.hash").alias("hash"))
+    # Hashing after the explode keeps it in generated code; a run beyond the text's end has none.
+    run_hash = lambda k: F.when(F.col("at") + k <= F.size("words"), F.xxhash64(*(F.get("words", F.col("at") + j) for j in range(k))))
+    hashed = F.array(F.struct(F.lit(0).alias("k"), F.when(F.col("at") == 0, F.lit(0).cast("long")).alias("hash")),
+                     *(F.struct(F.lit(k).alias("k"), run_hash(k).alias("hash")) for k in sizes))
+    votes = (texts.select("row", "doc_id", "words", F.explode(F.sequence(F.lit(0), F.size("words"))).alias("at"))
+             .select("row", "doc_id", "words", "at", F.inline(hashed))
              .join(F.broadcast(runs), ["k", "hash"])
              .where((F.col("notice") < 0) | (F.expr("slice(words, at + 1, k)") == F.col("run")))
              .select("row", "doc_id", F.size("words").alias("n_words"), "notice", "label", "exact", "runs", "place", "at"))
