@@ -48,18 +48,20 @@ def kmeans_assign(spark: SparkSession, data_dir: str, k: int = K, n_init: int =
 
 
 def k_sweep(spark: SparkSession, data_dir: str, ks=range(2, 9), n_init: int = 10,
-            sample_rows: int = 10000, seed: int = 42) -> DataFrame:
-    """Inertia on all users and mean silhouette on a uniform sample, per K."""
+            sample_rows: int = 10000, seed: int = 42, with_silhouette: bool = True) -> DataFrame:
+    """Inertia on all users and, unless left out (null), mean silhouette on a uniform sample, per K."""
     z = _z(spark, data_dir)
-    sample_ids = SG.uniform_sample(z.select("user_id"), sample_rows, seed)
-    sample_ids = cut_lineage(sample_ids)
+    if with_silhouette:
+        sample_ids = cut_lineage(SG.uniform_sample(z.select("user_id"), sample_rows, seed))
 
     def one(k: int) -> tuple[int, float, float | None]:
         model = SG.fit_kmeans(z, k, n_init)
-        cost = model.summary.trainingCost
+        cost = float(model.summary.trainingCost)
+        if not with_silhouette:
+            return int(k), cost, None
         sample = SG.assign(model, z.join(sample_ids, "user_id", "left_semi")).join(z, "user_id")
         sil = SG.silhouette_values(sample, SG.Z_NAMES, sample_rows).agg(F.avg("s")).first()[0]
-        return int(k), float(cost), None if sil is None else float(sil)
+        return int(k), cost, None if sil is None else float(sil)
     # A few K values at a time, each with its starts running concurrently.
     with ThreadPoolExecutor(max_workers=3) as pool:
         rows = list(pool.map(one, list(ks)))
@@ -67,7 +69,7 @@ def k_sweep(spark: SparkSession, data_dir: str, ks=range(2, 9), n_init: int = 10
 
 
 def select_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SG.select_k(k_sweep(spark, data_dir))
+    return SG.select_k(k_sweep(spark, data_dir, with_silhouette=False))
 
 
 def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
