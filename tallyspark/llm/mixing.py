@@ -20,6 +20,8 @@ from tallyspark.llm.common import keep_rows, row_hash, store
 LABELLED_DOCUMENTS = 20_000  # bound of the classifier's sample
 TELLING_WORDS = 100
 LEAST_LIFT = 3.0  # how much more often texts of a domain hold a telling word than all texts
+_NEAR = 0.02  # of a domain's own tokens at the start: its total is then near its target
+_SLOW = 0.05  # of the same: what a step must change for a small domain to go on
 
 
 def _words(text: str) -> Column:
@@ -84,12 +86,15 @@ def fit_rates(posteriors: DataFrame, targets: Mapping[str, float], steps: int =
     them against the gradient of the squared differences and sets negative ones to 0. A domain's
     part of the gradient is divided by its overlap with all domains, which keeps steps from
     overshooting, and left out once the domain is near its target: documents with a small
-    probability of an unwanted domain are then not punished for it. It ends when all totals are within ``tolerance`` of all tokens, or
-    the best that non-negative rates allow is reached.
+    probability of an unwanted domain are then not punished for it. Near means within
+    ``tolerance`` of all tokens and within 2 % of the domain's own tokens, so a rare domain
+    meets its target too. Of a rare domain much may be left that is spread thinly over documents
+    of others; below ``tolerance`` of all tokens it is left out as well once steps hardly change it.
+    It ends when no domain is left to correct, or the best that non-negative rates allow is reached.
     """
     n = len(targets)
     p = [F.col("posterior")[i] for i in range(n)]
-    rate, wanted, before = F.lit(1.0), None, None
+    rate, start, before = F.lit(1.0), None, None
     for _ in range(steps):
         used = rate * F.col("tokens")
         active = F.when(rate > 0, F.col("tokens")).otherwise(0)
@@ -99,12 +104,20 @@ def fit_rates(posteriors: DataFrame, targets: Mapping[str, float], steps: int =
         if not total:
             break
         wanted = np.array(list(targets.values())) * total
-        missed = np.array(sums[1:n + 1], float) - wanted
-        if np.abs(missed).max() <= tolerance * total or before is not None and np.abs(missed - before).max() <= 1e-6 * total:
+        reached = np.array(sums[1:n + 1], float)
+        start = reached if start is None else start
+        missed = reached - wanted
+        off = np.abs(missed) > np.minimum(tolerance * total, _NEAR * start)
+        if before is not None:
+            changed = np.abs(missed - before)
+            off &= (np.abs(missed) > tolerance * total) | (changed > _SLOW * start)
+            if (changed <= 1e-6 * start).all():
+                break
+        if not off.any():
             break
         before = missed
         overlap = np.array(sums[n + 1:], float).reshape(n, n).sum(axis=1)
-        step = np.where(np.abs(missed) > tolerance * total, missed / np.maximum(overlap, 1e-9), 0.0)
+        step = np.where(off, missed / np.maximum(overlap, 1e-9), 0.0)
         rate = F.greatest(F.lit(0.0), rate - sum((p[i] * float(step[i]) for i in range(1, n)), p[0] * float(step[0])))
     return posteriors.withColumn("rate", rate)
 

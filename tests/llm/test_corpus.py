@@ -221,6 +221,13 @@ def test_mixing_meets_targets(spark, empty):
     assert mixing.fit_rates(mixing.domain_posteriors(empty, weights, scores), {"bad": 0.0, "good": 1.0}).count() == 0
 
 
+def test_mixing_drops_a_rare_domain(spark):
+    made = [(i, 100, [0.9999, 0.0001]) for i in range(1000)] + [(1000, 100, [0.001, 0.999])]
+    posteriors = spark.createDataFrame(made, "doc_id long, tokens long, posterior array<double>")
+    rates = mixing.fit_rates(posteriors, {"good": 1.0, "bad": 0.0}).collect()
+    assert [r.doc_id for r in rates if r.rate < 0.5] == [1000]
+
+
 def test_chat_layouts_and_round_trip(spark):
     says = "a <|end|> \\<\\| <|turn|>user\n\\"  # made up: looks like control strings
     made = [{"prompt": says, "response": "r"}, {"instruction": "i", "input": "", "output": says}, {"messages": [{"role": "a\nb", "content": says}]},
