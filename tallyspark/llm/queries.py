@@ -92,5 +92,5 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of documents that share 85 % of their four-word shingles."""
+    """Links and groups of documents that share 85 % of their four-word shingles."""
     return set_join.link_similar(documents(spark, data_dir), words=4, percent=85).drop("row_hash")

@@ -1,7 +1,7 @@
-"""Exact Jaccard join of documents as sets of word n-grams, reported as linked groups.
+"""Exact Jaccard join of documents as sets of word n-grams: all links, and the groups they form.
 
-Two documents link if their sets' Jaccard similarity reaches a threshold t. The join never
-compares all pairs, and never needs to: only groups of linked documents are reported.
+Two documents link if their sets' Jaccard similarity reaches a threshold t. The join finds
+every link between different sets without comparing all pairs.
 
 1. Partitions send Golomb-coded shingle hashes to the owners of hash ranges. Owners count, for
    every document, how many of its shingles any other document has. A document with a partner
@@ -13,16 +13,19 @@ compares all pairs, and never needs to: only groups of linked documents are repo
 3. Lists are ordered by set size, so a set looks only at the block of lists that its size
    allows. There it is compared with one leader, the set with the fewest rarer shingles: in a
    group of changed copies, the one closest to the original.
-4. Further answers come from those already computed. Sets that are linked already need no
-   comparison. For two followers x and y of leaders whose similarity is known, the Jaccard
-   distance obeys the triangle inequality, so |d(x, l) - d(y, l)| > 1 - t rules a pair out.
-   What is left is compared one by one.
+4. Further answers come from those already computed. The Jaccard distance obeys the triangle
+   inequality: followers x and y of one leader l are linked if d(x, l) + d(y, l) <= 1 - t, and
+   not linked if |d(x, l) - d(y, l)| > 1 - t. Followers linked to one leader are paired through
+   it, all others through the index lists. What is left is compared one by one.
+
+If only the groups are wanted, sets that are already in one group are not compared again.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -158,14 +161,22 @@ def _links(compared: DataFrame, percent: int) -> DataFrame:
     return compared.where(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common")))
 
 
-def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text): doc_id, row_hash, n_shingles,
-    component_id.
+@dataclass
+class LinkedSets:
+    """``rows``: doc_id, key (the row's hash), n_shingles and digest (of its set) of every row.
+    ``sets``: digest, set_key (the least key of its rows), least_id and copies of each distinct
+    set that may have a partner. ``links``: set keys a < b of linked sets, each pair once.
+    ``groups``: node (a set key) and component of every linked set."""
+    rows: DataFrame
+    sets: DataFrame
+    links: DataFrame
+    groups: DataFrame
 
-    Documents link if 100 * intersection >= ``percent`` * union of their sets of ``words``-word
-    shingles. component_id is the smallest doc_id that links reach, its own included. A null or
-    wordless text has an empty set and links with nothing. Equal sets link, so repeated rows do.
-    Other columns are ignored; an empty table gives an empty result.
+
+def find_links(docs: DataFrame, words: int = 5, percent: int = 80, every: bool = True) -> LinkedSets:
+    """The distinct shingle sets of ``docs`` (doc_id, text) and the links between them.
+
+    Without ``every``, there are only as many links as it takes to connect each group.
     """
     rows = store(_shared_shingles(docs, words), "shared-shingles")
     # Equal sets have one key. A row may have a partner only if enough of its shingles are shared.
@@ -205,13 +216,16 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
                .agg(F.max(F.struct("count", "leader")).alias("most")).select(F.col("key").alias("a"), F.col("most.leader").alias("b")))
     compared = store(_compare(leaders, sets), "compared-leaders")
     links = _links(compared, percent).select("a", "b")
-    groups = store(connected_components(links), "leader-groups")
+    if every:  # what the leader's own links settle: the leader with its linked followers
+        groups = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    else:
+        groups = store(connected_components(links), "leader-groups")
 
-    followed = compared.select(F.col("a").alias("key"), F.col("b").alias("of"),
+    followed = compared.select(F.col("a").alias("key"), F.col("b").alias("of"), F.col("n_a").alias("n"),
                                (1 - F.col("common") / (F.col("n_a") + F.col("n_b") - F.col("common"))).alias("distance"))
     itself = sets.select("key", F.col("key").alias("of"), F.lit(0.0).alias("distance")).join(followed.select("key"), "key", "left_anti")
     member = sets.select("key").join(groups.withColumnRenamed("node", "key"), "key", "left").select(
-        "key", F.coalesce("component", "key").alias("component")).join(followed.unionByName(itself), "key")
+        "key", F.coalesce("component", "key").alias("component")).join(followed.drop("n").unionByName(itself), "key")
     open_lists = Window.partitionBy("shingle")
     entries = store(lists.select("shingle", "key", "n", "at").join(member, "key")
                     .withColumn("mixed", F.min("component").over(open_lists) < F.max("component").over(open_lists)).where("mixed").drop("mixed"), "open-lists")
@@ -223,20 +237,50 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
                    & ((F.col("x.of") != F.col("y.of")) | (F.abs(F.col("x.distance") - F.col("y.distance")) <= 1 - percent / 100 + 1e-9)))
             .select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct())
     more = _links(_compare(store(left, "open-pairs"), sets), percent).select("a", "b")
-    groups = connected_components(store(links.unionByName(more), "links"))
+    links = store(links.unionByName(more), "links")
+    groups = store(connected_components(links), "groups")  # links between followers of one leader add nothing to them
+    if every:
+        near = followed.join(links.select(F.col("a").alias("key"), F.col("b").alias("of")), ["key", "of"], "left_semi")
+        x, y = near.alias("x"), near.alias("y")
+        through = store(x.join(y, (F.col("x.of") == F.col("y.of")) & (F.col("x.key") < F.col("y.key"))
+                               & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")))
+                        .select(F.col("x.key").alias("a"), F.col("y.key").alias("b"),
+                                (F.col("x.distance") + F.col("y.distance") <= 1 - percent / 100 - 1e-9).alias("sure")), "follower-pairs")
+        verified = _links(_compare(through.where(~F.col("sure")).select("a", "b"), sets), percent).select("a", "b")
+        links = links.unionByName(through.where("sure").select("a", "b")).unionByName(verified)
+        links = store(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "all-links")
+    return LinkedSets(rows, same, links, groups)
+
+
+def link_similar(docs: DataFrame, words: int = 5, percent: int = 80, count_links: bool = True) -> DataFrame:
+    """One row per row of ``docs`` (doc_id, text): doc_id, row_hash, n_shingles,
+    component_id and, unless ``count_links`` is off, n_links.
 
-    whole = same.join(groups, same["set_key"] == groups["node"], "left").select(
-        "digest", "least_id", F.coalesce("component", "set_key").alias("component"))
-    named = store(whole.withColumn("component_id", F.min("least_id").over(Window.partitionBy("component"))).select("digest", "component_id"), "named-sets")
-    return rows.join(named, "digest", "left").select(
+    Documents link if 100 * intersection >= ``percent`` * union of their sets of ``words``-word
+    shingles. component_id is the smallest doc_id that links reach, its own included. n_links is
+    the number of other rows that the row links with. A null or wordless text has an empty set
+    and links with nothing. Equal sets link, so repeated rows do. Other columns are ignored; an
+    empty table gives an empty result.
+    """
+    found = find_links(docs, words, percent, every=count_links)
+    named = found.sets.join(found.groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
+        "component_id", F.min("least_id").over(Window.partitionBy(F.coalesce("component", "set_key"))))
+    columns = ["digest", "component_id"]
+    if count_links:
+        both = found.links.unionByName(found.links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        others = both.join(found.sets.select(F.col("set_key").alias("b"), "copies"), "b").groupBy(F.col("a").alias("set_key")).agg(F.sum("copies").alias("others"))
+        named = named.join(others, "set_key", "left").withColumn("n_links", F.col("copies") - 1 + F.coalesce("others", F.lit(0)))
+        columns.append("n_links")
+    return found.rows.join(store(named.select(columns), "named-sets"), "digest", "left").select(
         "doc_id", F.col("key").alias("row_hash"), F.col("n_shingles").cast("long").alias("n_shingles"),
-        F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
+        F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        *([F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []))
 
 
 def keep_one_of_linked(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs``, with all its columns, with one row of each linked group: that of its smallest
     doc_id. Rows without words stay."""
-    linked = link_similar(docs, words, percent)
+    linked = link_similar(docs, words, percent, count_links=False)
     first = F.col("doc_id").eqNullSafe(F.col("component_id"))
     verdicts = linked.withColumn("kept", first | (F.col("n_shingles") == 0))
     return keep_rows(docs, verdicts)

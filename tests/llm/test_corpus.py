@@ -147,6 +147,9 @@ def test_set_join_equals_brute_force(spark, docs, rows, empty):
         groups.setdefault(least[i], []).append(doc_id)
     expected = Counter((doc_id, len(s), min(groups[least[i]])) for i, (doc_id, s) in enumerate(sets))
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in found) == expected
+    links = Counter((doc_id, sum(i != j and bool(a and b) and 100 * len(a & b) >= 80 * len(a | b) for j, (_, b) in enumerate(sets)))
+                    for i, (doc_id, a) in enumerate(sets))
+    assert Counter((r.doc_id, r.n_links) for r in found) == links and max(n for _, n in links) > 3
     assert set_join.link_similar(empty).count() == 0
 
 
