@@ -36,7 +36,7 @@ def drop_unwanted_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of every document's tokens in training sequences of 4096 tokens."""
+    """Every document's token ids with their place in training sequences of 4096 tokens."""
     return packing.pack_documents(docs, end_id=1, capacity=4096)
 
 

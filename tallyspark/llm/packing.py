@@ -23,40 +23,44 @@ from tallyspark.llm.common import store, utf8
 from tallyspark.llm.encoding import default_tokenizer_path, worker_encoder
 
 CAPACITY = 4096
+_IDS_TOGETHER = 1_000_000  # token ids a task holds before it passes them on
 
 
-def token_pieces(docs: DataFrame, end_id: int, capacity: int = CAPACITY, tokenizer_path: str | None = None,
-                 keep_ids: bool = False) -> DataFrame:
+def token_pieces(docs: DataFrame, end_id: int, capacity: int = CAPACITY, tokenizer_path: str | None = None) -> DataFrame:
     """Tokenise ``docs`` (doc_id, text) and cut each document into pieces.
 
     A document is its text's ids followed by ``end_id``; a null text is empty, so it is one
     piece of one token. Only documents longer than ``capacity`` are cut. Returns doc_id,
-    piece, start, length, ids_crc32 (of little-endian unsigned 32-bit ids) and, if asked for,
-    ids. Other columns of ``docs`` are ignored; repeated rows give repeated pieces.
+    piece, start, length, ids_crc32 (of little-endian unsigned 32-bit ids) and ids. Other columns of ``docs`` are ignored; repeated rows give repeated pieces.
     """
     path = tokenizer_path or default_tokenizer_path()
 
+    def batch_of(doc_ids: pa.Array, rows: list[tuple]) -> pa.RecordBatch:
+        columns = list(zip(*rows))
+        ends = np.cumsum([0, *columns[3]]).astype(np.int32)
+        ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(columns[5]).astype(np.int32)))
+        return pa.RecordBatch.from_arrays(
+            [doc_ids.take(pa.array(columns[0], pa.int64())), pa.array(columns[1], pa.int32()), *(pa.array(c, pa.int64()) for c in columns[2:5]), ids],
+            ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(path)
         for batch in batches:
             doc_ids, texts = batch.column(0), batch.column(1).to_pylist()
-            rows = []
+            rows, held = [], 0
             for i, ids in encoder.encode_in_blocks(texts):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start:start + capacity]
-                    rows.append((i, piece, start, len(part), zlib.crc32(part), part) if keep_ids
-                                else (i, piece, start, len(part), zlib.crc32(part)))
+                    rows.append((i, piece, start, len(part), zlib.crc32(part), part))
+                held += len(ids)
+                if held > _IDS_TOGETHER:
+                    yield batch_of(doc_ids, rows)
+                    rows, held = [], 0
             if rows:
-                columns = list(zip(*rows))
-                arrays = [doc_ids.take(pa.array(columns[0], pa.int64())), pa.array(columns[1], pa.int32()),
-                          *(pa.array(c, pa.int64()) for c in columns[2:5])]
-                if keep_ids:
-                    arrays.append(pa.array(columns[5], pa.list_(pa.int32())))
-                yield pa.RecordBatch.from_arrays(arrays, names)
-
-    names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * keep_ids
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
+                yield batch_of(doc_ids, rows)
+
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
     return docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text")).mapInArrow(cut, schema)
 
 
@@ -159,5 +163,6 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_rows: int = 2048, ma
 
 def pack_documents(docs: DataFrame, end_id: int = 1, capacity: int = CAPACITY,
                    tokenizer_path: str | None = None) -> DataFrame:
-    """Tokenise and pack ``docs``: one row per piece with its sequence and its place there."""
+    """Tokenise and pack ``docs``: one row per piece with its token ids, its sequence and its place
+    there. The ids of a sequence are those of its pieces in the order of their offsets."""
     return pack(token_pieces(docs, end_id, capacity, tokenizer_path), capacity)

@@ -22,7 +22,8 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document packed into sequences of at most 4096 tokens."""
-    return packing.pack_documents(documents(spark, data_dir), end_id=1, capacity=4096)
+    packed = packing.pack_documents(documents(spark, data_dir), end_id=1, capacity=4096)
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def token_records(spark: SparkSession, data_dir: str) -> DataFrame:

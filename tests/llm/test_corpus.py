@@ -90,6 +90,12 @@ def test_packing_places_every_token_once(docs, rows, empty):
     lengths = np.array([r.length for r in placed])
     assert packing.lower_bound(lengths, 256) <= len(sequences) <= packing.lower_bound(lengths, 256) + 1
     assert sum(r.piece == 0 for r in placed) == len(rows)
+    encoder = encoding.WordEncoder(encoding.default_tokenizer_path())
+    expected = Counter()
+    for doc_id, text, *_ in rows:
+        ids = [*encoder.encode([(text or "").encode()])[0].tolist(), 1]
+        expected.update((doc_id, i, tuple(ids[i:i + 256])) for i in range(0, len(ids), 256))
+    assert Counter((r.doc_id, r.start, tuple(r.ids)) for r in placed) == expected
     assert packing.pack_documents(empty, end_id=1).count() == 0
 
 
