@@ -26,20 +26,17 @@ def letters_only(text: str) -> bytes:
     return _NOT_LETTERS.sub(" ", text.lower()).strip().encode()
 
 
-def learn_dictionaries(labelled: DataFrame, excerpts: int = 256, excerpt_chars: int = 512,
-                       max_languages: int = 100) -> dict[str, tuple[bytes, float]]:
-    """Language -> (dictionary, share of the labelled texts), learned from text and lang.
+def learn_dictionaries(labelled: DataFrame, excerpts: int = 256, excerpt_chars: int = 512) -> dict[str, tuple[bytes, float]]:
+    """Language -> (dictionary, share of the labelled texts), for every language in ``lang``.
 
     The dictionaries come from a bounded sample: at most ``excerpts`` excerpts per language,
-    picked by hash among all labelled texts, for the ``max_languages`` most frequent
-    languages. Rows with a null language, or without a letter in the text, teach nothing.
+    picked by hash among all labelled texts. Rows with a null language, or without a letter in the text, teach nothing.
     """
     rows = labelled.where("lang is not null").where(F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()}
+    sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
     draw = F.xxhash64("text")
     start = F.pmod(draw, F.greatest(F.length("text") - excerpt_chars, F.lit(1))) + 1
-    picked = (rows.where(F.col("lang").isin(list(sizes)))
-              .select("lang", F.pmod(F.shiftright(draw, 20), F.lit(excerpts)).alias("slot"),
+    picked = (rows.select("lang", F.pmod(F.shiftright(draw, 20), F.lit(excerpts)).alias("slot"),
                       F.struct(draw.alias("draw"), F.substring("text", start, F.lit(excerpt_chars)).alias("excerpt")).alias("e"))
               .groupBy("lang", "slot").agg(F.min("e").alias("e")).select("lang", "slot", "e.excerpt"))
     found: dict[str, list[bytes]] = {}

@@ -177,6 +177,13 @@ def test_language_of_unseen_texts(spark, empty):
     assert language.learn_dictionaries(empty) == {}
 
 
+def test_every_labelled_language_can_be_predicted(spark):
+    made = [(i, made_text(i, 40), f"x{i:03}", "", "") for i in range(130)]
+    known = language.learn_dictionaries(spark.createDataFrame(made, SCHEMA))
+    found = language.identify_language(spark.createDataFrame(made, SCHEMA), known).collect()
+    assert len(known) == 130 and {r.lang_pred for r in found} == set(known)
+
+
 def test_exchange_separates_what_alternates():
     pairs = np.zeros((9, 9))
     for u in range(1, 9):
