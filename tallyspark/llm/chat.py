@@ -58,12 +58,15 @@ def fingerprint(paths: tuple[str, ...] | Column) -> Column:
 def field_paths(record: Column) -> Column:
     """Sorted paths of a JSON object's fields; ``a[].b`` are fields of objects in list a.
 
-    The first object of a list stands for all. Null if the record is not a JSON object.
+    A list has the fields that any of its objects has. Null if the record is not a JSON object.
     """
     keys = F.json_object_keys(record)
-    of_list = lambda key: F.transform(
-        F.coalesce(F.json_object_keys(F.call_function("get_json_object", record, F.concat(F.lit("$."), key, F.lit("[0]")))), F.array().cast("array<string>")),
-        lambda inner: F.concat(key, F.lit("[]."), inner))
+    none = F.array().cast("array<string>")
+    value = lambda key, part: F.call_function("get_json_object", record, F.concat(F.lit("$."), key, F.lit(part)))
+    # Only a list has a value at [*]; a text that looks like a list has none.
+    items = lambda key: F.when(value(key, "[*]").isNotNull(), F.from_json(value(key, ""), "array<string>"))
+    inside = lambda key: F.flatten(F.transform(F.coalesce(items(key), none), lambda item: F.coalesce(F.json_object_keys(item), none)))
+    of_list = lambda key: F.transform(F.array_distinct(inside(key)), lambda inner: F.concat(key, F.lit("[]."), inner))
     return F.array_sort(F.concat(keys, F.flatten(F.transform(keys, of_list))))
 
 

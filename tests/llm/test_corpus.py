@@ -244,6 +244,14 @@ def test_mixing_drops_a_rare_domain(spark):
     assert [r.doc_id for r in rates if r.rate < 0.5] == [1000]
 
 
+def test_chat_layout_looks_at_every_message(spark):
+    # Made-up records: a later message names its text differently; a text looks like a list.
+    made = [{"messages": [{"role": "user", "content": "a"}, {"role": "assistant", "text": "b"}]},
+            {"messages": [{"role": "user", "content": "a"}, {"role": "assistant", "content": "b"}]}, {"prompt": '[{"x": 1}]', "response": "r"}]
+    found = chat.to_turns(spark.createDataFrame([(i, json.dumps(r)) for i, r in enumerate(made)], "id long, record string")).collect()
+    assert {r.id: r.turns and [t.text for t in r.turns] for r in found} == {0: None, 1: ["a", "b"], 2: ['[{"x": 1}]', "r"]}
+
+
 def test_chat_layouts_and_round_trip(spark):
     says = "a <|end|> \\<\\| <|turn|>user\n\\"  # made up: looks like control strings
     made = [{"prompt": says, "response": "r"}, {"instruction": "i", "input": "", "output": says}, {"messages": [{"role": "a\nb", "content": says}]},
