@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.session import scratch_path
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
+_SPACE = re.compile(b"[" + WHITE_SPACE + b"]")
 
 
 def store(df: DataFrame, name: str) -> DataFrame:
@@ -24,6 +28,15 @@ def utf8(text: str | Column) -> Column:
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")).cast("binary")
 
 
+def split_words(text: bytes, size: int = 1_000_000) -> Iterator[list[bytes]]:
+    """The text's words between ASCII white space, those of about ``size`` bytes at a time."""
+    start = 0
+    while len(text) - start > size and (space := _SPACE.search(text, start + size)):
+        yield text[start:space.start()].split()
+        start = space.end()
+    yield (text[start:] if start else text).split()
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

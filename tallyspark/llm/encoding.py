@@ -9,15 +9,17 @@ white-space-separated words, one after the other.
 
 from __future__ import annotations
 
-import itertools
 import os
+import string
+from codecs import charmap_decode
+from unicodedata import is_normalized
 
 import numpy as np
-import regex
+
+from tallyspark.llm.common import split_words
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-# How this family of tokenizers cuts words before merging.
-_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+_MARKS = string.punctuation.encode()
 
 
 def default_tokenizer_path() -> str:
@@ -25,93 +27,62 @@ def default_tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+class _WordIds(dict):
+    """Token ids of UTF-8 words, packed into bytes. A word is encoded when it is first asked for.
+
+    Most new words are letters, maybe with marks after them. They go straight to the tokenizer's
+    merges, and "word," shares what is known of "word". All others take the whole tokenizer.
+    """
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer, pre_tokenizers
+        self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
+        size = max(self._tokenizer.get_vocab().values()) + 1
+        self.kind = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+        self._packed = [i.tobytes() for i in np.arange(size, dtype=self.kind)]
+        letter_of = {c.encode(): pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(c)[0][0] for c in map(chr, range(0x80, 0x800))}
+        self._byte_letters = "".join(map(chr, range(0x80))) + "".join(
+            next((letters[k] for code, letters in letter_of.items() for k in (0, 1) if code[k] == byte), "\ufffe") for byte in range(0x80, 0x100))
+
+    def __missing__(self, word: bytes) -> bytes:
+        core = word.rstrip(_MARKS)
+        text = core.decode("utf-8", "replace")
+        if text.isalpha() and len(core) < len(word):
+            ids = self[core] + self[word[len(core):]]
+        elif text.isalpha() and (text.isascii() or text == text.lower() and is_normalized("NFC", text)):
+            letters = text.lower() if text.isascii() else charmap_decode(core, "strict", self._byte_letters)[0]
+            ids = b"".join([self._packed[t.id] for t in self._model.tokenize(letters)])
+        else:
+            ids = b"".join([self._packed[i] for i in self._tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids])
+        self[word] = ids
+        return ids
+
+
 class WordEncoder:
-    """Encodes UTF-8 texts to token ids, keeping at most ``max_words`` distinct words.
+    """Encodes UTF-8 texts to token ids, keeping about ``max_words`` distinct words.
 
     When the cache is full it is emptied and filled again, so memory stays bounded on any
-    corpus. Words are split at ASCII white space only.
+    corpus (about 200 bytes a word). Words are split at ASCII white space only.
     """
 
-    def __init__(self, path: str, max_words: int = 1_500_000):
-        from tokenizers import Tokenizer
-        self._tokenizer = Tokenizer.from_file(path)
-        vocabulary = self._tokenizer.get_vocab()
-        self._ends_piece = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._ends_piece[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+    def __init__(self, path: str, max_words: int = 500_000):
+        self._words = _WordIds(path)
         self._max_words = max_words
-        self._clear()
-
-    def _clear(self) -> None:
-        self._slots: dict[bytes, int] = {}
-        self._start = np.zeros(1 << 16, np.int64)
-        self._count = np.zeros(1 << 16, np.int64)
-        self._ids = np.zeros(1 << 18, np.uint32)
-        self._used = 0
-
-    def _encode_new(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of the words, one after the other, and how many each has. One call encodes
-        them all; as every piece of a word ends with an end-of-word token, counting pieces
-        finds the words again. If the count is off (rare letters that normalisation takes
-        apart), words are encoded one by one."""
-        texts = [w.decode("utf-8", "replace") for w in words]
-        if not any("<|" in t for t in texts):
-            ids = np.array(self._tokenizer.encode_batch_fast([" ".join(texts)], add_special_tokens=False)[0].ids, np.uint32)
-            ends = np.flatnonzero(self._ends_piece[ids]) + 1
-            pieces = np.array([1 if t.isalpha() else len(_PIECES.findall(t)) for t in texts])
-            if len(ends) == pieces.sum() and pieces.min() > 0:
-                return ids, np.diff(ends[np.cumsum(pieces) - 1], prepend=0)
-        lists = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.array(list(itertools.chain.from_iterable(lists)), np.uint32), np.array([len(x) for x in lists], np.int64)
-
-    def _add(self, words: list[bytes]) -> None:
-        first, last = len(self._slots), len(self._slots) + len(words)
-        ids, sizes = self._encode_new(words)
-        while last > len(self._start):
-            self._start, self._count = np.resize(self._start, 2 * len(self._start)), np.resize(self._count, 2 * len(self._count))
-        while self._used + len(ids) > len(self._ids):
-            self._ids = np.resize(self._ids, 2 * len(self._ids))
-        self._start[first:last] = self._used + np.cumsum(sizes) - sizes
-        self._count[first:last] = sizes
-        self._ids[self._used:self._used + len(ids)] = ids
-        self._used += len(ids)
-        self._slots.update(zip(words, range(first, last)))
+
+    def encode_text(self, text: bytes) -> np.ndarray:
+        """Token ids (unsigned, 16 or 32 bits) of a text, without special tokens."""
+        known, parts = self._words, []
+        for words in split_words(text if b"<|" in text else text.lower()):
+            if len(known) > self._max_words:
+                known.clear()
+            parts.append(b"".join(map(known.__getitem__, words)))
+        return np.frombuffer(b"".join(parts), known.kind)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids (uint32) of UTF-8 texts, one after the other and without special
-        tokens, and the number of ids of each text."""
-        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        words = list(itertools.chain.from_iterable(split))
-        if not words:
-            return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
-        if len(self._slots) > self._max_words:
-            self._clear()
-        slots = np.fromiter(map(self._slots.get, words, itertools.repeat(-1)), np.int64, len(words))
-        missing = np.flatnonzero(slots < 0)
-        if len(missing):
-            new = [words[i] for i in missing]
-            self._add(list(dict.fromkeys(new)))
-            slots[missing] = np.fromiter(map(self._slots.__getitem__, new), np.int64, len(new))
-        counts = self._count[slots]
-        ends = np.cumsum(counts)
-        ids = self._ids[np.repeat(self._start[slots] - ends + counts, counts) + np.arange(ends[-1])]
-        words_before = np.cumsum([len(w) for w in split])
-        return ids, np.diff(np.concatenate([[0], ends])[words_before], prepend=0)
-
-    def encode_in_blocks(self, texts: list[bytes], block_bytes: int = 2_000_000):
-        """Yields (index of the text, its ids) for each text, working through blocks of
-        about ``block_bytes`` so that temporary arrays stay small."""
-        first = 0
-        while first < len(texts):
-            last, size = first, 0
-            while last < len(texts) and (last == first or size + len(texts[last]) <= block_bytes):
-                size += len(texts[last])
-                last += 1
-            ids, lengths = self.encode(texts[first:last])
-            end = 0
-            for i, n in enumerate(lengths.tolist(), first):
-                yield i, ids[end:end + n]
-                end += n
-            first = last
+        """Token ids (uint32) of the texts, one after the other, and the number of ids of each text."""
+        found = [self.encode_text(t) for t in texts]
+        return np.concatenate([np.zeros(0, np.uint32), *found]).astype(np.uint32), np.array([len(f) for f in found], np.int64)
 
 
 _encoders: dict[str, WordEncoder] = {}

@@ -48,8 +48,8 @@ def token_pieces(docs: DataFrame, end_id: int, capacity: int = CAPACITY, tokeniz
         for batch in batches:
             doc_ids, texts = batch.column(0), batch.column(1).to_pylist()
             rows, held = [], 0
-            for i, ids in encoder.encode_in_blocks(texts):
-                ids = np.append(ids, np.uint32(end_id)).astype("<u4")
+            for i, text in enumerate(texts):
+                ids = np.append(encoder.encode_text(text), np.array(end_id, "<u4"))
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start:start + capacity]
                     rows.append((i, piece, start, len(part), zlib.crc32(part), part))

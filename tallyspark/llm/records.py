@@ -76,7 +76,8 @@ def write_records(docs: DataFrame, folder: str, end_id: int, tokenizer_path: str
                 target.create_dir(base, recursive=True)
                 out = target.open_output_stream(f"{base}/{name}")
             rows = []
-            for _, ids in encoder.encode_in_blocks(batch.column(1).to_pylist()):
+            for text in batch.column(1).to_pylist():
+                ids = encoder.encode_text(text)
                 record = frame(np.append(ids, np.uint32(end_id)))
                 out.write(record)
                 rows.append((place, len(record), tokens, len(ids) + 1))

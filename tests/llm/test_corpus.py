@@ -48,10 +48,10 @@ def empty(spark):
 def test_cached_encoder_equals_tokenizer(rows):
     from tokenizers import Tokenizer
     path = encoding.default_tokenizer_path()
-    texts = [t or "" for _, t, *_ in rows] + ["<|endoftext|> A<|ENDOFTEXT|>b", "it's क़ 12"]
+    texts = [t or "" for _, t, *_ in rows] + ["<|endoftext|> A<|ENDOFTEXT|>b", "it's क़ 12", "Étoile élan! é. word)., word'' ΑΣ. ǅ a\u0301b ½x² ß?", "a-b a_b x.y@z.org <|endoftext|>."]
     plain, cached = Tokenizer.from_file(path), encoding.WordEncoder(path, max_words=50)
-    for i, ids in cached.encode_in_blocks([t.encode() for t in texts], block_bytes=100):
-        assert ids.tolist() == plain.encode(texts[i], add_special_tokens=False).ids
+    for text in texts:
+        assert cached.encode_text(text.encode()).tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
 @given(st.sets(st.integers(0, 2**40), max_size=200))
