@@ -11,7 +11,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import class_model, language, licenses, mixing, packing, quality, records, set_join
+from tallyspark.llm import class_model, filled_sequences, language, licenses, mixing, packing, quality, records, set_join
 from tallyspark.llm.exact_copies import find_exact_copies
 from tallyspark.session import scratch_path
 
@@ -26,6 +26,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
+def filled_training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens in sequences of 2048 tokens that need no padding."""
+    return filled_sequences.fill_with_documents(documents(spark, data_dir), end_id=1, capacity=2048).drop("ids")
+
+
 def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document written to binary token files and read back."""
     folder = scratch_path(spark, "token-records")
