@@ -20,6 +20,10 @@ from tallyspark.llm.common import split_words
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 _MARKS = string.punctuation.encode()
+# Byte-level vocabularies write each byte as one visible character: itself where it is visible in
+# Latin-1, else the next one from U+0100.
+_VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_LETTERS = "".join(chr(b if b in _VISIBLE else 0x100 + sum(x not in _VISIBLE for x in range(b))) for b in range(256))
 
 
 def default_tokenizer_path() -> str:
@@ -35,15 +39,12 @@ class _WordIds(dict):
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
         size = max(self._tokenizer.get_vocab().values()) + 1
         self.kind = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         self._packed = [i.tobytes() for i in np.arange(size, dtype=self.kind)]
-        letter_of = {c.encode(): pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(c)[0][0] for c in map(chr, range(0x80, 0x800))}
-        self._byte_letters = "".join(map(chr, range(0x80))) + "".join(
-            next((letters[k] for code, letters in letter_of.items() for k in (0, 1) if code[k] == byte), "\ufffe") for byte in range(0x80, 0x100))
 
     def __missing__(self, word: bytes) -> bytes:
         core = word.rstrip(_MARKS)
@@ -51,7 +52,7 @@ class _WordIds(dict):
         if text.isalpha() and len(core) < len(word):
             ids = self[core] + self[word[len(core):]]
         elif text.isalpha() and (text.isascii() or text == text.lower() and is_normalized("NFC", text)):
-            letters = text.lower() if text.isascii() else charmap_decode(core, "strict", self._byte_letters)[0]
+            letters = text.lower() if text.isascii() else charmap_decode(core, "strict", BYTE_LETTERS)[0]
             ids = b"".join([self._packed[t.id] for t in self._model.tokenize(letters)])
         else:
             ids = b"".join([self._packed[i] for i in self._tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids])

@@ -11,7 +11,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import class_model, filled_sequences, language, licenses, mixing, packing, quality, records, set_join
+from tallyspark.llm import alignment, class_model, divergence, filled_sequences, language, licenses, mixing, packing, quality, records, set_join
 from tallyspark.llm.exact_copies import find_exact_copies
 from tallyspark.session import scratch_path
 
@@ -85,6 +85,16 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 DOMAIN_TARGETS = {"good": 0.9, "poor": 0.1, "toxic": 0.0}
 
 
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that set each of them apart."""
+    return divergence.audit_sources(documents(spark, data_dir), least=3, top=200)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common these links are in all."""
+    return alignment.score_documents(alignment.align(documents(spark, data_dir)))
+
+
 def labelled_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of labels as one domain per document."""
     return spark.read.parquet(f"{data_dir}/labels.parquet").select(
