@@ -447,6 +447,30 @@ def sequential_looks(units: DataFrame, experiments: DataFrame, looks: int = 4, c
                       (F.abs("z") > F.col("bound")).alias("reject"))
 
 
+POCOCK_BOUND = 2.361  # for four looks at a two-sided level of 5 %: the same at every look
+
+
+def bounded_looks(looks: DataFrame) -> DataFrame:
+    """Every look of ``sequential_looks`` under either method: with its bound, the bound's nominal
+    alpha, and whether the look rejects. A look without a z never does."""
+    bounds = F.inline(F.array(F.struct(F.lit("obrien_fleming").alias("method"), F.col("bound").alias("_bound")),
+                              F.struct(F.lit("pocock").alias("method"), F.lit(POCOCK_BOUND).alias("_bound"))))
+    return looks.select("experiment_id", "look", "units", "z", "bound").select("experiment_id", "look", "units", "z", bounds).select(
+        "experiment_id", "method", "look", "units", "z", F.col("_bound").alias("bound"),
+        (2 * (1 - S.normal_cdf("_bound"))).alias("nominal_alpha"), F.coalesce(F.abs("z") > F.col("_bound"), F.lit(False)).alias("reject"))
+
+
+def early_stop(looks: DataFrame) -> DataFrame:
+    """The first look of ``bounded_looks`` that rejects, per experiment and method, and the units that
+    stopping there would have saved. An experiment may cross its bound early and end below it."""
+    first = F.min(F.when(F.col("reject"), F.struct("look", "z", "units")))
+    last = F.max(F.struct("look", "units", "reject"))
+    found = looks.groupBy("experiment_id", "method").agg(first.alias("first"), last.alias("last"))
+    return found.select("experiment_id", "method", F.col("first.look").alias("stop_look"), F.col("first.z").alias("stop_z"),
+                        F.col("last.units").alias("total_units"), F.coalesce(F.col("last.units") - F.col("first.units"), F.lit(0)).alias("units_saved"),
+                        F.col("last.reject").alias("final_reject"))
+
+
 def daily_breakdown(units: DataFrame) -> DataFrame:
     return (units.groupBy("experiment_id", F.to_date("exposed_ts").alias("day"), "arm")
             .agg(F.count(F.lit(1)).alias("users"), F.sum("converted").cast("long").alias("conversions"))

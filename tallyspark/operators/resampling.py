@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions import stats as S
-from tallyspark.functions.sampling import half_binomial_count, poisson_count, uniform
+from tallyspark.functions.sampling import binomial_draws, uniform
 
 
 def _replicates(n: int):
@@ -33,23 +33,16 @@ def lift_bootstrap_ci(units: DataFrame, n_boot: int = 2000, seed: int = 42, outc
                       group: str = "experiment_id") -> DataFrame:
     """95% percentile interval of mean(treatment) - mean(control) of a 0/1 outcome per group.
 
-    Poisson bootstrap: every unit gets an independent Poisson(1) weight per replicate.
-    For a 0/1 outcome the weighted totals of an arm's converters and non-converters are
-    then independent Poisson(converters) and Poisson(non-converters) counts, so each
-    replicate needs four counted draws per group, however many units there are. Units
-    are first reduced to four counts per group (partial aggregation), and the replicates
-    are generated from that small table.
+    A replicate draws as many units as each arm has, with replacement. How many of them converted
+    is a binomial number, so units are first reduced to four counts per group (partial
+    aggregation), and each arm's replicates are drawn at once from these.
     """
     counts = _arm_counts(units, group, outcome)
     lift = S.div("st", "nt") - S.div("sc", "nc")
-    rep = F.col("rep")
-    reps = (counts.select("*", _replicates(n_boot)).repartition(rep)
-            .withColumn("_c1", poisson_count("sc", seed, rep, F.col(group), F.lit("c1")))
-            .withColumn("_c0", poisson_count(F.col("nc") - F.col("sc"), seed, rep, F.col(group), F.lit("c0")))
-            .withColumn("_t1", poisson_count("st", seed, rep, F.col(group), F.lit("t1")))
-            .withColumn("_t0", poisson_count(F.col("nt") - F.col("st"), seed, rep, F.col(group), F.lit("t0")))
-            .select(group, (S.div("_t1", F.col("_t1") + F.col("_t0"))
-                            - S.div("_c1", F.col("_c1") + F.col("_c0"))).alias("_d")))
+    drawn = lambda arm, s, n: binomial_draws(n, S.div(s, n), n_boot, seed, group, F.lit(arm)).alias(arm)
+    reps = (counts.select(group, "nc", "nt", drawn("control", "sc", "nc"), drawn("treatment", "st", "nt"))
+            .select(group, "nc", "nt", F.inline(F.arrays_zip("control", "treatment")))
+            .select(group, (S.div("treatment", "nt") - S.div("control", "nc")).alias("_d")))
     ci = reps.groupBy(group).agg(F.percentile("_d", [0.025, 0.975]).alias("_q"))
     ok = (F.col("nc") > 0) & (F.col("nt") > 0)
     return counts.join(ci, group, "left").select(
@@ -64,15 +57,14 @@ def aa_test(units: DataFrame, n_iter: int = 2000, seed: int = 42, outcome: str =
 
     With independent fair labels, the number of converters labelled treatment is
     Binomial(converters, 1/2) and of non-converters Binomial(non-converters, 1/2), so an
-    iteration is two counted draws per group instead of one coin per unit.
+    iteration is two numbers per group instead of one coin per unit.
     """
     y = F.col(outcome).cast("long")
     totals = units.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(y), F.lit(0)).alias("s"))
-    rep = F.col("rep")
-    per = (totals.select("*", _replicates(n_iter)).repartition(rep)
-           .withColumn("st", half_binomial_count("s", seed, rep, F.col(group), F.lit("y1")))
-           .withColumn("_t0", half_binomial_count(F.col("n") - F.col("s"), seed, rep, F.col(group), F.lit("y0")))
-           .withColumn("nt", F.col("st") + F.col("_t0"))
+    half = lambda n, side: binomial_draws(n, F.lit(0.5), n_iter, seed, group, F.lit(side))
+    per = (totals.select("*", F.arrays_zip(half("s", "y1").alias("st"), half(F.col("n") - F.col("s"), "y0").alias("rest")).alias("_r"))
+           .select(group, "n", "s", F.posexplode("_r").alias("rep", "_r")).select(group, "n", "s", "rep", "_r.st", "_r.rest")
+           .withColumn("nt", F.col("st") + F.col("rest"))
            .withColumn("nc", F.col("n") - F.col("nt")).withColumn("sc", F.col("s") - F.col("st")))
     z = F.coalesce(S.unpooled_z("sc", "nc", "st", "nt"), F.lit(0.0))
     pv = per.select(group, "rep", S.normal_two_sided_p(z).alias("p"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions import stats as S
 
 PERIODS = 12
+COMPARED_PERIODS = 6  # what cohorts on both sides of a mid-year cutoff can have within the year
 
 
 def observed(events: DataFrame, first: str = "2024-01-01", last: str = "2024-12-31") -> DataFrame:
@@ -115,13 +116,22 @@ def group_curves(values: DataFrame, group: list[str]) -> DataFrame:
                                                F.count(F.lit(1)).alias("cohorts"))
 
 
-def lifetime_value(curves: DataFrame, arpu: DataFrame, keys: list[str], periods: int = PERIODS) -> DataFrame:
-    """curve_sum over periods 0..periods-1 and ltv = curve_sum * arpu, for complete curves."""
-    sums = (curves.where(F.col("period") < periods).groupBy(*keys)
-            .agg(F.sum("retention").alias("curve_sum"), F.count_distinct("period").alias("_np"))
-            .where(F.col("_np") == periods).drop("_np"))
-    return sums.join(arpu, [k for k in keys if k in arpu.columns]) \
-               .withColumn("ltv", F.col("curve_sum") * F.col("arpu"))
+def lifetime_value(curves: DataFrame, arpu: DataFrame, keys: list[str], periods: int = COMPARED_PERIODS) -> DataFrame:
+    """curve_sum over periods 0..periods-1 and ltv = curve_sum * arpu, for curves that have all of them.
+    ltv_12m is the same over twelve periods, null for shorter curves."""
+    def total(n: int):
+        inside = F.col("period") < n
+        return F.when(F.count_distinct(F.when(inside, F.col("period"))) == n, F.sum(F.when(inside, F.col("retention"))))
+    sums = curves.groupBy(*keys).agg(total(periods).alias("curve_sum"), total(PERIODS).alias("_year")).where("curve_sum is not null")
+    return sums.join(arpu, [k for k in keys if k in arpu.columns]).withColumns(
+        {"ltv": F.col("curve_sum") * F.col("arpu"), "ltv_12m": F.col("_year") * F.col("arpu")}).drop("_year")
+
+
+def cohort_sums(values: DataFrame, keys: list[str], horizons: list[int]) -> DataFrame:
+    """Per horizon, the curve sum of every cohort that is observed in all of its periods."""
+    spread = values.select(*keys, "cohort", "period", "retention", F.explode(F.array(*map(F.lit, horizons))).alias("horizon"))
+    return (spread.where(F.col("period") < F.col("horizon")).groupBy(*keys, "horizon", "cohort")
+            .agg(F.sum("retention").alias("curve_sum"), F.count("*").alias("_np")).where(F.col("_np") == F.col("horizon")).drop("_np"))
 
 
 def current_plans(plan_changes: DataFrame) -> DataFrame:

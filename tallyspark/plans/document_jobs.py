@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import statements as ST
+from tallyspark.session import scratch_path
+from tallyspark.sources.file_corpus import catalogue, write_corpus
 from tallyspark.sources.sinks import publish
 from tallyspark.sources.tables import Tables
 
@@ -29,3 +31,10 @@ def statement_ingest(spark: SparkSession, data_dir: str, output_path: str | None
     t = Tables(spark, data_dir)
     return publish(ST.statement_transactions(t.statement_rows, t.statement_pages), "statement_transactions",
                    output_path)
+
+
+def file_catalog(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Store every statement's text as a file, and list the stored files with their sizes."""
+    folder = folder or scratch_path(spark, "statement_files")
+    write_corpus(Tables(spark, data_dir).statement_pages, folder)
+    return catalogue(spark, folder)

@@ -176,6 +176,13 @@ def sequential_looks(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.sequential_looks(units(spark, data_dir, ("converted",)), Tables(spark, data_dir).experiments)
 
 
+def experiment_early_stop(spark: SparkSession, data_dir: str, looks_path: str | None = None) -> DataFrame:
+    """When each experiment could have stopped, under O'Brien-Fleming and Pocock bounds. Every look
+    is written to ``looks_path`` with its bounds."""
+    looks = publish(E.bounded_looks(sequential_looks(spark, data_dir)), "interim_looks", looks_path)
+    return E.early_stop(looks)
+
+
 def daily_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.daily_breakdown(units(spark, data_dir, ("converted",)))
 

@@ -16,6 +16,7 @@ from tallyspark.operators.retention import current_plans
 from tallyspark.session import scratch_path
 from tallyspark.sources import store
 from tallyspark.sources.tables import SCHEMAS, Tables, table_path
+from tallyspark.sources.untyped_csv import export_csv, load_csv
 from tallyspark.streaming.ingest import ingest_events
 
 DIMENSION_COLUMNS = ["user_id", "signup_ts", "channel", "device", "age_group", "country", "current_plan",
@@ -77,3 +78,18 @@ def merge_user_dimension(users: DataFrame | None, plan_changes: DataFrame | None
 def user_dimension_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
     return merge_user_dimension(t.app_users, t.plan_changes, target or scratch_path(spark, "user_dimension"))
+
+
+def untyped_csv_load(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = ("app_users", "card_txns", "plan_changes"),
+                     target: str | None = None) -> DataFrame:
+    """Export tables as CSV, load the files without knowing their columns or types, and store them typed.
+
+    Returns one row per table and column with the type that was found, and how many values are missing.
+    """
+    target, found = target or scratch_path(spark, "untyped_csv"), []
+    for name in tables:
+        export_csv(getattr(Tables(spark, data_dir), name), f"{target}/csv/{name}")
+        typed, columns = load_csv(spark, f"{target}/csv/{name}")
+        typed.write.parquet(f"{target}/typed/{name}")
+        found += [(name, c["column_name"], c["position"], c["type"], c["row_count"], c["missing"]) for c in columns]
+    return spark.createDataFrame(found, "table_name string, column_name string, position int, type string, row_count long, missing long")

@@ -10,6 +10,7 @@ from tallyspark.functions.cleaning import clean_label
 from tallyspark.operators import resampling as R
 from tallyspark.operators import retention as RT
 from tallyspark.operators.events import clean_events
+from tallyspark.session import cut_lineage
 from tallyspark.sources.sinks import publish
 from tallyspark.sources.tables import Tables
 
@@ -96,7 +97,7 @@ def lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     w = Window.partitionBy("plan")
     pre = F.max(F.when(F.col("side") == "pre", F.col("ltv"))).over(w)
     post = F.max(F.when(F.col("side") == "post", F.col("ltv"))).over(w)
-    return ltv.select("plan", "side", "curve_sum", "arpu", "ltv", (post - pre).alias("gain"),
+    return ltv.select("plan", "side", "curve_sum", "arpu", "ltv", "ltv_12m", (post - pre).alias("gain"),
                       (100.0 * S.div(post - pre, pre)).alias("gain_pct"))
 
 
@@ -132,19 +133,24 @@ def fleet_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("side", "new_users", "value", inc.alias("increment"), (inc * 12).alias("annual_increment"))
 
 
-def ltv_bootstrap_ci(spark: SparkSession, data_dir: str, n_boot: int = 5000, seed: int = 42) -> DataFrame:
-    values = _plan_values(spark, data_dir)
-    sums = (values.groupBy("plan", "side", "cohort")
-            .agg(F.sum("retention").alias("curve_sum"), F.count(F.lit(1)).alias("_np"))
-            .where(F.col("_np") == RT.PERIODS))
-    keys = ["plan", "side"]
-    counts = (values.select("plan", "side").distinct()
-              .join(sums.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_cohorts")), keys, "left")
-              .withColumn("n_cohorts", F.coalesce("n_cohorts", F.lit(0)).cast("long")))
+HORIZONS = [3, 6, 12]
+
+
+def ltv_intervals(values: DataFrame, arpu: DataFrame, n_boot: int = 5000, seed: int = 42) -> DataFrame:
+    """Bootstrap interval of lifetime value per plan, side and horizon; each horizon uses the cohorts
+    that are complete for it. ``values`` are cohort cells by plan."""
+    keys = ["plan", "side", "horizon"]
+    sums = cut_lineage(RT.cohort_sums(values, ["plan", "side"], HORIZONS))
+    every = values.select("plan", "side").distinct().select("plan", "side", F.explode(F.array(*map(F.lit, HORIZONS))).alias("horizon"))
+    counts = sums.groupBy(*keys).agg(F.count("*").alias("n_cohorts"))
     ci = R.percentile_interval(R.resampled_means(sums, keys, "cohort", "curve_sum", n_boot, seed), keys)
-    out = counts.join(ci, keys, "left").join(_arpu(spark, data_dir), "plan", "left")
-    return out.select("plan", "side", "n_cohorts", (F.col("ci_low") * F.col("arpu")).alias("ci_low"),
-                      (F.col("ci_high") * F.col("arpu")).alias("ci_high"))
+    return every.join(arpu, "plan").join(counts, keys, "left").join(ci, keys, "left").select(
+        *keys, F.coalesce("n_cohorts", F.lit(0)).alias("n_cohorts"), (F.col("ci_low") * F.col("arpu")).alias("ci_low"),
+        (F.col("ci_high") * F.col("arpu")).alias("ci_high"))
+
+
+def ltv_bootstrap_ci(spark: SparkSession, data_dir: str, n_boot: int = 5000, seed: int = 42) -> DataFrame:
+    return ltv_intervals(_plan_values(spark, data_dir), _arpu(spark, data_dir), n_boot, seed)
 
 
 def upgrade_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,6 +104,14 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("row_no", T.IntegerType()),
         T.StructField("cells", T.ArrayType(T.StringType())),
     ]),
+    "statement_lines": T.StructType([
+        T.StructField("user_id", T.LongType()),
+        T.StructField("statement_month", T.DateType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("booked_on", T.DateType()),
+        T.StructField("details", T.StringType()),
+        T.StructField("amount_text", T.StringType()),
+    ]),
 }
 
 

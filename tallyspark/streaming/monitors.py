@@ -1,41 +1,57 @@
-"""Streaming monitors: daily onboarding funnel and weekly experiment conversion.
-
-Both read the raw tables as file streams with event-time watermarks and keep per-user
-state with ``applyInPandasWithState``: a user's (or unit's) row is emitted once the
-watermark passes the end of its observation window, and a small tombstone stops a late
-duplicate from producing a second row. Emitted rows are written per micro-batch (a
-replayed batch overwrites its own slice), so restarts neither lose nor double rows; the
-reported table aggregates the slices.
-
-When a run has read all files, the windows that are still open (users installed, or
-units exposed, within the last window length) have not been emitted yet. The report
-closes them at the end of the input: those users' rows are computed from the same
-files by the batch operators and added to the emitted rows. The stream's own state is
-left as it is, so a later run with new files still emits them in the usual way.
+"""Streaming monitors: onboarding funnel per day or sliding window, and weekly experiment conversion.
+
+Both read the raw tables as file streams with event-time watermarks and keep per-user state with
+``applyInPandasWithState``. Whenever new rows change what is known of a user (or of a unit of an
+experiment), its row is written anew, with the micro-batch's own slice; a replayed batch overwrites
+its slice, so restarts neither lose nor double rows. The report takes each user's latest row, so it
+needs nothing but the slices, also for users whose observation window is still open.
+
+State ends with the window: once the watermark has passed it, no row that still counts can change
+the result, and the user's state is removed. If the user starts anew later, that gives rows with a
+later start, which the report ignores in favour of the first.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyspark.functions import stats as S
 from tallyspark.functions.cleaning import clean_arm, clean_label
-from tallyspark.operators.events import clean_events
-from tallyspark.operators.funnel import ONBOARDING_STEPS, flags_from_times, step_times
+from tallyspark.operators.funnel import ONBOARDING_STEPS
 from tallyspark.sources.tables import SCHEMAS, read_table
 from tallyspark.streaming.ingest import stream_files
 
-_US = 1_000_000
-_DAY_US = 86_400 * _US
+_DAY_US = 86_400 * 1_000_000
+
+
+def _micros(ts: str) -> Column:
+    """Microseconds from 1970 to a time without zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(ts))
+
+
+def _date(micros: str) -> Column:
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col(micros) / _DAY_US).cast("int"))
 
 
-def _micros(series: pd.Series):
-    """Microseconds since the epoch of a pandas datetime column."""
-    return series.to_numpy().astype("datetime64[us]").astype("int64")
+def _keep_until(state: GroupState, micros: int) -> None:
+    """Let the state time out when the watermark has passed ``micros``."""
+    state.setTimeoutTimestamp(max(int(micros // 1000), state.getCurrentWatermarkMs()) + 1)
+
+
+def _write_slices(rows: DataFrame, target: str, name: str) -> DataFrame:
+    """Run the stream over all files that are there, and return the rows of all its batches so far."""
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{target}/{name}/batch={batch_id}")
+
+    query = (rows.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{target}/_checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    schema = T.StructType([*rows.schema.fields, T.StructField("batch", T.LongType())])
+    return rows.sparkSession.read.schema(schema).parquet(f"{target}/{name}")
 
 
 def _event_time(ts: str = "event_ts", received: str = "received_ts"):
@@ -61,133 +77,116 @@ def _chain(names: list[str], times: list[int], steps: list[str], within_us: int)
     return out
 
 
-_FUNNEL_OUT = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("day", T.DateType())]
+_FUNNEL_OUT = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("start", T.LongType())]
                            + [T.StructField(f"f{k}", T.IntegerType()) for k in range(len(ONBOARDING_STEPS))])
 _FUNNEL_STATE = T.StructType([T.StructField("names", T.ArrayType(T.StringType())),
-                              T.StructField("times", T.ArrayType(T.LongType())),
-                              T.StructField("done", T.BooleanType())])
+                              T.StructField("times", T.ArrayType(T.LongType()))])
 
 
 def _funnel_state_fn(steps: list[str], within_days: int):
     within_us = within_days * _DAY_US
 
     def fn(key, batches, state):
-        user_id = key[0]
-        if state.exists:
-            names, times, done = state.get
-            names, times = list(names), list(times)
-        else:
-            names, times, done = [], [], False
-        if state.hasTimedOut and not done:
-            chain = _chain(names, times, steps, within_us)
-            day = (pd.Timestamp(chain[0], unit="us")).date()
-            state.update(([], [], True))
-            yield pd.DataFrame([{"user_id": user_id, "day": day,
-                                 **{f"f{k}": int(t is not None) for k, t in enumerate(chain)}}])
+        if state.hasTimedOut:
+            state.remove()
             return
+        met = dict.fromkeys(zip(*state.get)) if state.exists else {}  # repeated deliveries count once
+        before = _chain(*zip(*met), steps, within_us) if met else None
         for b in batches:
-            if done:
-                continue
-            names.extend(b["event_name"].tolist())
-            times.extend(_micros(b["event_ts"]).tolist())
-        if done:
-            return
-        starts = [t for n, t in zip(names, times) if n == steps[0]]
-        state.update((names, times, False))
-        if starts:
-            # Close the user's window when the watermark passes start + window.
-            close_ms = int((min(starts) + within_us) // 1000)
-            state.setTimeoutTimestamp(max(close_ms, state.getCurrentWatermarkMs() + 1))
-        yield from ()
+            met.update(dict.fromkeys(zip(b["event_name"].tolist(), b["t"].tolist())))
+        names, times = zip(*met)
+        chain = _chain(names, times, steps, within_us)
+        state.update((list(names), list(times)))
+        # Without a start, the newest event still counts as long as an earlier start wouldn't be late.
+        _keep_until(state, max(times) if chain[0] is None else chain[0] + within_us)
+        if chain[0] is not None and chain != before:
+            yield pd.DataFrame([{"user_id": key[0], "start": chain[0], **{f"f{k}": int(t is not None) for k, t in enumerate(chain)}}])
     return fn
 
 
+def funnel_users(spark: SparkSession, source: str, target: str, steps: list[str] = ONBOARDING_STEPS, within_days: int = 7,
+                 lateness: str = "7 days", max_files: int | None = None) -> DataFrame:
+    """user_id, day of the start, and 0/1 flags of the steps for every user of the event stream at ``source``."""
+    events = (stream_files(spark, source, SCHEMAS["app_events"], max_files).where(F.col("user_id").isNotNull())
+              .withColumn("event_name", clean_label("event_name")).where(F.col("event_name").isin(steps))
+              .withColumn("_et", _event_time()).withWatermark("_et", lateness))
+    rows = events.select("user_id", "event_name", _micros("event_ts").alias("t"), "_et").groupBy("user_id").applyInPandasWithState(
+        _funnel_state_fn(steps, within_days), _FUNNEL_OUT, _FUNNEL_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    flags = [f"f{k}" for k in range(len(steps))]
+    latest = F.min_by(F.struct("start", *flags), F.struct("start", -F.col("batch")))
+    users = _write_slices(rows, target, "users").groupBy("user_id").agg(latest.alias("u")).select("user_id", "u.*")
+    return users.select("user_id", _date("start").alias("day"), *flags)
+
+
+def _step_counts(users: DataFrame, key: str, n: int) -> DataFrame:
+    counts = users.groupBy(key).agg(*[F.sum(f"f{k}").cast("long").alias(f"s{k}") for k in range(n)])
+    return counts.select(key, *[f"s{k}" for k in range(n)], S.div(f"s{n - 1}", "s0").alias(f"rate_{n - 1}"))
+
+
 def funnel_monitor(spark: SparkSession, source: str, target: str, steps: list[str] = ONBOARDING_STEPS,
                    within_days: int = 7, lateness: str = "7 days", max_files: int | None = None) -> DataFrame:
-    """Daily step counts over finished users of the event stream at ``source``."""
-    ev = stream_files(spark, source, SCHEMAS["app_events"], max_files)
-    ev = (ev.where(F.col("user_id").isNotNull())
-          .withColumn("event_name", clean_label("event_name"))
-          .where(F.col("event_name").isin(steps))
-          .withColumn("_et", _event_time())
-          .withWatermark("_et", lateness)
-          .dropDuplicatesWithinWatermark(["event_id"]))
-    rows = ev.select("user_id", "event_name", F.col("event_ts").cast("timestamp").alias("event_ts"), "_et") \
-             .groupBy("user_id").applyInPandasWithState(
-                 _funnel_state_fn(steps, within_days), _FUNNEL_OUT, _FUNNEL_STATE, "append",
-                 GroupStateTimeout.EventTimeTimeout)
+    """Daily step counts of the event stream at ``source``, by the day of the user's start."""
+    return _step_counts(funnel_users(spark, source, target, steps, within_days, lateness, max_files), "day", len(steps))
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/users/batch={batch_id}")
-
-    q = (rows.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{target}/_checkpoint")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    emitted = spark.read.schema(_FUNNEL_OUT).parquet(f"{target}/users").select(*_FUNNEL_OUT.fieldNames())
-    n = len(steps)
-    # End of input: users whose window is still open, from the same files in batch.
-    batch = (clean_events(spark.read.schema(SCHEMAS["app_events"]).parquet(source), names=steps)
-             .join(emitted.select("user_id"), "user_id", "left_anti"))
-    still_open = (flags_from_times(step_times(batch, steps, within_days), n)
-                  .select("user_id", F.to_date("t0").alias("day"), *[f"f{k}" for k in range(n)]))
-    users = emitted.unionByName(still_open)
-    daily = users.groupBy("day").agg(*[F.sum(f"f{k}").cast("long").alias(f"s{k}") for k in range(n)])
-    return daily.select("day", *[f"s{k}" for k in range(n)], S.div(f"s{n - 1}", "s0").alias(f"rate_{n - 1}"))
+
+def funnel_windows(spark: SparkSession, source: str, target: str, steps: list[str] = ONBOARDING_STEPS, within_days: int = 7,
+                   lateness: str = "7 days", max_files: int | None = None, days: int = 28, slide: int = 7) -> DataFrame:
+    """Step counts in windows of ``days`` that begin every ``slide`` days, on Mondays.
+
+    A user counts in every window that holds the start. All windows with users are returned, those
+    around the first and last event, too.
+    """
+    users = funnel_users(spark, source, target, steps, within_days, lateness, max_files)
+    monday = "4 days"  # after 1970-01-01
+    windows = F.window(F.col("day").cast("timestamp_ntz"), f"{days} days", f"{slide} days", monday)
+    return _step_counts(users.select("*", windows.alias("w")).withColumn("window_start", F.to_date("w.start")), "window_start", len(steps))
 
 
 _UNIT_OUT = T.StructType([T.StructField("experiment_id", T.StringType()), T.StructField("user_id", T.LongType()),
-                          T.StructField("arm", T.StringType()), T.StructField("exposed_ts", T.TimestampType()),
+                          T.StructField("arm", T.StringType()), T.StructField("exposed", T.LongType()),
                           T.StructField("converted", T.IntegerType())])
 _UNIT_STATE = T.StructType([
     T.StructField("exp", T.ArrayType(T.StringType())), T.StructField("exp_ts", T.ArrayType(T.LongType())),
-    T.StructField("exp_arm", T.ArrayType(T.StringType())), T.StructField("exp_done", T.ArrayType(T.BooleanType())),
-    T.StructField("ev", T.ArrayType(T.StringType())), T.StructField("ev_ts", T.ArrayType(T.LongType()))])
+    T.StructField("exp_arm", T.ArrayType(T.StringType())), T.StructField("ev", T.ArrayType(T.StringType())), T.StructField("ev_ts", T.ArrayType(T.LongType()))])
 
 
 def _unit_state_fn(metrics: dict[str, tuple[str, int]], windows: dict[str, tuple[int, int]]):
-    """State per user: first valid exposure per experiment and outcome events."""
+    """State per user: first valid exposure of each experiment whose outcome is open, and outcome events."""
+    def outcomes(first: dict, events: dict) -> dict:
+        return {name: (arm, t, int(any(e == metrics[name][0] and t < at <= t + metrics[name][1] * _DAY_US for e, at in events)))
+                for name, (t, _, arm) in first.items()}
+
     def fn(key, batches, state):
-        user_id = key[0]
+        if state.hasTimedOut:
+            state.remove()
+            return
+        first, events = {}, {}
         if state.exists:
-            exp, exp_ts, exp_arm, exp_done, ev, ev_ts = (list(x) for x in state.get)
-        else:
-            exp, exp_ts, exp_arm, exp_done, ev, ev_ts = [], [], [], [], [], []
+            exp, exp_ts, exp_arm, ev, ev_ts = state.get
+            first = {name: (t, arm != "control", arm) for name, t, arm in zip(exp, exp_ts, exp_arm)}
+            events = dict.fromkeys(zip(ev, ev_ts))
+        before = outcomes(first, events)
         for b in batches:
-            for kind, name, arm, t in zip(b["kind"], b["name"], b["arm"], _micros(b["t"]).tolist()):
-                if kind == "x":
-                    start, end = windows.get(name, (1, 0))
-                    if arm is None or not (start <= t <= end):
-                        continue
-                    if name in exp:
-                        i = exp.index(name)
-                        if exp_done[i] or (t, arm != "control") >= (exp_ts[i], exp_arm[i] != "control"):
-                            continue
-                        exp_ts[i], exp_arm[i] = t, arm
-                    else:
-                        exp.append(name), exp_ts.append(t), exp_arm.append(arm), exp_done.append(False)
-                else:
-                    ev.append(name), ev_ts.append(t)
+            for kind, name, arm, t in zip(b["kind"], b["name"], b["arm"], b["t"].tolist()):
+                if kind == "e":
+                    events[name, t] = None
+                elif arm is not None and name in windows and windows[name][0] <= t <= windows[name][1]:
+                    first[name] = min(first.get(name, (t, True, arm)), (t, arm != "control", arm))
+        now = outcomes(first, events)
+        # What the watermark has closed can go. Events stay for open exposures and for those that may still arrive.
         watermark = state.getCurrentWatermarkMs() * 1000
-        out = []
-        for i, name in enumerate(exp):
-            event, days = metrics[name]
-            end = exp_ts[i] + days * _DAY_US
-            if not exp_done[i] and end < watermark:
-                hit = any(e == event and exp_ts[i] < t <= end for e, t in zip(ev, ev_ts))
-                out.append({"experiment_id": name, "user_id": user_id, "arm": exp_arm[i],
-                            "exposed_ts": pd.Timestamp(exp_ts[i], unit="us"), "converted": int(hit)})
-                exp_done[i] = True
-        pending = [exp_ts[i] for i in range(len(exp)) if not exp_done[i]]
-        # An exposure up to the watermark may still arrive, and needs the events after it.
-        horizon = min([*pending, watermark])
-        keep = [j for j, t in enumerate(ev_ts) if t > horizon]
-        ev, ev_ts = [ev[j] for j in keep], [ev_ts[j] for j in keep]
-        state.update((exp, exp_ts, exp_arm, exp_done, ev, ev_ts))
-        ends = [exp_ts[i] + metrics[n][1] * _DAY_US for i, n in enumerate(exp) if not exp_done[i]]
-        if ends:
-            state.setTimeoutTimestamp(max(int(min(ends) // 1000) + 1, state.getCurrentWatermarkMs() + 1))
-        if out:
-            yield pd.DataFrame(out)
+        ends = {name: t + metrics[name][1] * _DAY_US for name, (t, *_) in first.items()}
+        first = {name: f for name, f in first.items() if ends[name] >= watermark}
+        since = min([watermark, *(t for t, *_ in first.values())])
+        events = {e: None for e in events if e[1] > since}
+        if first or events:
+            state.update(([*first], [f[0] for f in first.values()], [f[2] for f in first.values()], [e for e, _ in events], [t for _, t in events]))
+            _keep_until(state, max([*(ends[n] for n in first), *(t for _, t in events)]))
+        elif state.exists:
+            state.remove()
+        changed = [(name, key[0], *unit) for name, unit in now.items() if unit != before.get(name)]
+        if changed:
+            yield pd.DataFrame(changed, columns=_UNIT_OUT.fieldNames())
     return fn
 
 
@@ -207,45 +206,25 @@ def experiment_monitor(spark: SparkSession, data_dir: str, target: str, lateness
     outcome_names = sorted({e for e, _ in metrics.values()})
     x = (stream_files(spark, table_path(data_dir, "assignments"), SCHEMAS["assignments"], max_files)
          .withColumn("_et", F.col("exposed_ts").cast("timestamp")).withWatermark("_et", lateness)
-         .dropDuplicatesWithinWatermark(["exposure_id"])
          .select("user_id", F.lit("x").alias("kind"), F.col("experiment_id").alias("name"),
-                 clean_arm("arm").alias("arm"), F.col("exposed_ts").alias("t"), "_et"))
+                 clean_arm("arm").alias("arm"), _micros("exposed_ts").alias("t"), "_et"))
     e = (stream_files(spark, table_path(data_dir, "app_events"), SCHEMAS["app_events"], max_files)
          .where(F.col("user_id").isNotNull()).withColumn("event_name", clean_label("event_name"))
          .where(F.col("event_name").isin(outcome_names))
          .withColumn("_et", _event_time()).withWatermark("_et", lateness)
-         .dropDuplicatesWithinWatermark(["event_id"])
          .select("user_id", F.lit("e").alias("kind"), F.col("event_name").alias("name"),
-                 F.lit(None).cast("string").alias("arm"), F.col("event_ts").alias("t"), "_et"))
+                 F.lit(None).cast("string").alias("arm"), _micros("event_ts").alias("t"), "_et"))
     level = F.create_map(*[v for k, n in PLAN_LEVEL.items() for v in (F.lit(k), F.lit(n))])
     u = (stream_files(spark, table_path(data_dir, "plan_changes"), SCHEMAS["plan_changes"], max_files)
          .where(level[F.col("to_plan")] > level[F.coalesce("from_plan", F.lit("free"))])
          .withColumn("_et", F.col("changed_ts").cast("timestamp")).withWatermark("_et", lateness)
-         .dropDuplicatesWithinWatermark(["change_id"])
          .select("user_id", F.lit("e").alias("kind"), F.lit(UPGRADE).alias("name"),
-                 F.lit(None).cast("string").alias("arm"), F.col("changed_ts").alias("t"), "_et"))
-    both = x.unionByName(e).unionByName(u).withColumn("t", F.col("t").cast("timestamp"))
-    units = both.groupBy("user_id").applyInPandasWithState(
+                 F.lit(None).cast("string").alias("arm"), _micros("changed_ts").alias("t"), "_et"))
+    units = x.unionByName(e).unionByName(u).groupBy("user_id").applyInPandasWithState(
         _unit_state_fn(metrics, windows), _UNIT_OUT, _UNIT_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/units/batch={batch_id}")
-
-    q = (units.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{target}/_checkpoint")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    emitted = spark.read.schema(_UNIT_OUT).parquet(f"{target}/units").select(*_UNIT_OUT.fieldNames())
-    # End of input: units whose outcome window is still open, from the same files in batch.
-    from tallyspark.operators.experiments import experiment_units
-    t = {name: read_table(spark, data_dir, name) for name in ("experiments", "assignments", "app_events",
-                                                              "plan_changes")}
-    events = clean_events(t["app_events"], names=outcome_names)
-    pending = t["assignments"].join(emitted.select("experiment_id", "user_id"), ["experiment_id", "user_id"],
-                                    "left_anti")
-    still_open = (experiment_units(t["experiments"], pending, events, None, t["plan_changes"], ("converted",))
-                  .select("experiment_id", "user_id", "arm", F.col("exposed_ts").cast("timestamp"), "converted"))
-    got = emitted.unionByName(still_open)
-    week = F.to_date(F.date_trunc("week", F.col("exposed_ts").cast("timestamp_ntz")))
+    latest = F.min_by(F.struct("arm", "exposed", "converted"), F.struct("exposed", F.col("arm") != "control", -F.col("batch")))
+    got = _write_slices(units, target, "units").groupBy("experiment_id", "user_id").agg(latest.alias("u")).select("experiment_id", "user_id", "u.*")
+    week = F.to_date(F.date_trunc("week", _date("exposed").cast("timestamp_ntz")))
     is_c, is_t = F.col("arm") == "control", F.col("arm") == "treatment"
     w = got.groupBy("experiment_id", week.alias("week_start")).agg(
         F.count_if(is_c).alias("n_control"), F.sum(F.when(is_c, F.col("converted")).otherwise(0)).cast("long")

@@ -1,5 +1,6 @@
 """Experiment operators on built units with planted effects and known answers."""
 
+import math
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -54,6 +55,37 @@ def test_bootstrap_does_not_depend_on_partitioning(spark):
     assert (a.ci_low, a.ci_high) == (b.ci_low, b.ci_high)
 
 
+@pytest.mark.parametrize("control, treatment", [((1, 166), (3, 141)), ((40, 400), (70, 380)), ((5, 50), (5, 50))])
+def test_bootstrap_bounds_against_the_exact_distribution(spark, control, treatment):
+    # A replicate's conversions are binomial in each arm, so the difference has a distribution that can be
+    # written down; with 2,000 replicates the bounds must lie close to its 2.5th and 97.5th percentile.
+    rows = [("e1", arm, int(i < s)) for arm, (s, n) in (("control", control), ("treatment", treatment)) for i in range(n)]
+    found = R.lift_bootstrap_ci(spark.createDataFrame(rows, "experiment_id string, arm string, converted int")).first()
+    mass = lambda s, n: [math.comb(n, k) * (s / n) ** k * (1 - s / n) ** (n - k) for k in range(n + 1)]
+    (sc, nc), (st, nt) = control, treatment
+    chance = np.outer(mass(st, nt), mass(sc, nc)).ravel()
+    value = (np.arange(nt + 1)[:, None] / nt - np.arange(nc + 1)[None, :] / nc).ravel()
+    order = np.argsort(value)
+    at = lambda q: value[order][np.searchsorted(np.cumsum(chance[order]), q)]
+    slack = 0.1 * math.sqrt(sc / nc * (1 - sc / nc) / nc + st / nt * (1 - st / nt) / nt)
+    assert found.lift == pytest.approx(st / nt - sc / nc)
+    assert at(0.015) - slack <= found.ci_low <= at(0.035) + slack
+    assert at(0.965) - slack <= found.ci_high <= at(0.985) + slack
+
+
+def test_early_stop_keeps_a_crossing_that_ends_below_the_bound(spark):
+    looks = [("a", 1, 10, 4.1), ("a", 2, 20, 2.5), ("a", 3, 30, 1.0), ("a", 4, 40, 1.9), ("b", 1, 5, None), ("b", 2, 6, 2.4), ("b", 3, 7, -2.0),
+             ("b", 4, 9, -2.5), *(("none", i, 0, None) for i in (1, 2, 3, 4))]
+    table = spark.createDataFrame([(*r, 2.024 * math.sqrt(4 / r[1])) for r in looks], "experiment_id string, look int, units long, z double, bound double")
+    bounded = E.bounded_looks(table)
+    found = {(r.experiment_id, r.method): tuple(r)[2:] for r in E.early_stop(bounded).collect()}
+    assert found == {("a", "obrien_fleming"): (1, 4.1, 40, 30, False), ("a", "pocock"): (1, 4.1, 40, 30, False),
+                     ("b", "obrien_fleming"): (4, -2.5, 9, 0, True), ("b", "pocock"): (2, 2.4, 9, 3, True),
+                     ("none", "obrien_fleming"): (None, None, 0, 0, False), ("none", "pocock"): (None, None, 0, 0, False)}
+    alphas = {r.nominal_alpha for r in bounded.where("method = 'pocock'").collect()}
+    assert len(alphas) == 1 and alphas.pop() == pytest.approx(0.0182, abs=1e-4)
+
+
 def test_guardrail_clean_then_violated(spark, registry):
     clean = {r.metric: r for r in E.guardrail_tests(units_df(spark, churn=(0.1, 0.1)), registry).collect()}
     assert not clean["churn_30d"].violated

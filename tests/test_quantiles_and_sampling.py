@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyspark.functions.sampling import _poisson1_cdf, half_binomial_count, poisson1, poisson_count, uniform
+from tallyspark.functions.sampling import _poisson1_cdf, binomial_draws, poisson1, uniform
 from tallyspark.operators.quantiles import exact_percentiles
 from tallyspark.operators.segmentation import stratified_sample
 
@@ -92,14 +92,11 @@ def test_stratified_sample_counts(spark):
 
 
 def test_counted_draws_have_the_right_moments_and_ignore_partitioning(spark):
-    reps = spark.range(20000).select(F.col("id").alias("rep"), F.lit(40).alias("n"))
-    draws = reps.select("rep", poisson_count(F.col("n"), 42, "rep").alias("p"),
-                        half_binomial_count("n", 42, "rep").alias("b"))
-    s = draws.agg(F.avg("p"), F.variance("p"), F.avg("b"), F.variance("b"), F.min("p")).first()
-    assert s[0] == pytest.approx(40, abs=0.3) and s[1] == pytest.approx(40, rel=0.05)
-    assert s[2] == pytest.approx(20, abs=0.1) and s[3] == pytest.approx(10, rel=0.05)
-    assert s[4] >= 0
-    again = draws.orderBy("rep").limit(50).collect()
-    shuffled = reps.repartition(5).select("rep", poisson_count(F.col("n"), 42, "rep").alias("p"),
-                                          half_binomial_count("n", 42, "rep").alias("b"))
-    assert again == shuffled.orderBy("rep").limit(50).collect()
+    groups = spark.range(10).select(F.col("id").alias("g"), F.lit(40).alias("n"))
+    draw = lambda df: df.select("g", binomial_draws("n", F.lit(0.5), 2000, 42, "g").alias("b"), binomial_draws("n", F.lit(0.1), 2000, 42, "g").alias("c"))
+    s = draw(groups).select(F.inline(F.arrays_zip("b", "c"))).agg(F.avg("b"), F.variance("b"), F.avg("c"), F.variance("c"), F.min("c"), F.count("*")).first()
+    assert s[0] == pytest.approx(20, abs=0.1) and s[1] == pytest.approx(10, rel=0.05)
+    assert s[2] == pytest.approx(4, abs=0.1) and s[3] == pytest.approx(3.6, rel=0.05)
+    assert s[4] >= 0 and s[5] == 20000
+    assert draw(groups).orderBy("g").collect() == draw(groups.repartition(5)).orderBy("g").collect()
+    assert draw(groups.limit(1)).select(F.size(F.array_distinct("b"))).first()[0] > 10

@@ -8,7 +8,7 @@ from tallyspark.operators import funnel as FN
 from tallyspark.operators.events import clean_events
 from tallyspark.sources.tables import SCHEMAS
 from tallyspark.streaming.ingest import ingest_events
-from tallyspark.streaming.monitors import funnel_monitor
+from tallyspark.streaming.monitors import experiment_monitor, funnel_monitor, funnel_windows
 
 T0 = datetime(2024, 3, 1, 12)
 
@@ -48,6 +48,66 @@ def test_funnel_stream_equals_batch(spark, scratch):
     assert {r.day: tuple(r[f"s{k}"] for k in range(6)) for r in again.collect()} == want
 
 
+def _slices(spark, folder, schema, rows, parts):
+    """Write ``rows`` in order of receipt, as files that a stream reads one by one."""
+    at = schema.names.index("received_ts") if "received_ts" in schema.names else schema.names.index("exposed_ts")
+    rows = sorted(rows, key=lambda r: r[at])
+    size = -(-len(rows) // parts)
+    for i in range(0, len(rows), size):
+        spark.createDataFrame(rows[i:i + size], schema).coalesce(1).write.mode("append").parquet(folder)
+
+
+def _counts(found, key):
+    return {r[key]: tuple(r[f"s{k}"] for k in range(6)) for r in found.collect()}
+
+
+def test_funnel_windows_after_a_restart_equal_batch_and_state_ends(spark, scratch):
+    rows = [_ev(i * 10 + k, i, step, i * 30 + k * (1 + i % 40)) for i in range(1, 80) for k, step in enumerate(FN.ONBOARDING_STEPS[:1 + i % 6])]
+    rows += [(*r[:4], r[4] + timedelta(hours=3), *r[5:]) for r in rows[::7]]          # delivered again
+    rows += [_ev(5000 + i, i, "app_install", i * 30 + 24 * 20) for i in range(1, 30)]  # installed anew, weeks later
+    rows += [_ev(6000 + i, 900 + i, "first_tx", i * 50) for i in range(20)]             # never installed
+    early, late = [r for r in rows if r[4] < T0 + timedelta(days=50)], [r for r in rows if r[4] >= T0 + timedelta(days=50)]
+    late.append(_ev(9999, 999, "app_install", 24 * 200))
+    flags = FN.flags_from_times(FN.step_times(clean_events(spark.createDataFrame(early + late, SCHEMAS["app_events"]), names=FN.ONBOARDING_STEPS), FN.ONBOARDING_STEPS), 6)
+    expected = {}
+    for r in flags.collect():
+        monday = r.t0.date() - timedelta(days=r.t0.weekday())
+        for k in range(4):
+            old = expected.get(monday - timedelta(days=7 * k), (0,) * 6)
+            expected[monday - timedelta(days=7 * k)] = tuple(a + r[f"f{i}"] for i, a in enumerate(old))
+    _slices(spark, f"{scratch}/src", SCHEMAS["app_events"], early, 3)
+    run = lambda: _counts(funnel_windows(spark, f"{scratch}/src", f"{scratch}/out", max_files=1), "window_start")
+    first = run()
+    assert first and first != expected
+    _slices(spark, f"{scratch}/src", SCHEMAS["app_events"], late, 2)
+    assert run() == expected
+    assert run() == expected
+    left = spark.read.format("statestore").load(f"{scratch}/out/_checkpoint").select("key.user_id").collect()
+    assert {r.user_id for r in left} == {999}
+
+
+def test_experiment_stream_in_batches_equals_one_batch(spark, scratch):
+    start = T0.replace(hour=0)
+    metric = lambda i, m: (f"e{i}", "t", "onboarding", start, start + timedelta(days=40), "registration", m, ["churn_30d"], 0.05, 0.05, 0.8, 0.5, "done", "h")
+    exposures, events = [], []
+    for u in range(1, 60):
+        at = T0 + timedelta(hours=11 * u)
+        exposures += [(u, "e1", u, "Control " if u % 2 else "treatment", at, "ios"), (100 + u, "e2", u, "treatment", at + timedelta(days=1), "ios"),
+                      (200 + u, "e1", u, "treatment", at + timedelta(days=16), "ios")]  # exposed again, maybe to the other arm
+        if u % 3 == 0:
+            events += [_ev(u, u, "card_ordered", 11 * u + 30), _ev(u, u, "card_ordered", 11 * u + 30, late_s=500)]
+        events.append(_ev(500 + u, u, "p2p_sent", 11 * u + 24 * (u % 20)))
+    for folder, parts in (("once", 1), ("often", 4)):
+        spark.createDataFrame([metric(1, "card_ordered_7d"), metric(2, "p2p_sent_14d")], SCHEMAS["experiments"]).write.parquet(f"{scratch}/{folder}/experiments.parquet")
+        spark.createDataFrame([], SCHEMAS["plan_changes"]).write.parquet(f"{scratch}/{folder}/plan_changes.parquet")
+        _slices(spark, f"{scratch}/{folder}/assignments.parquet", SCHEMAS["assignments"], exposures, parts)
+        _slices(spark, f"{scratch}/{folder}/app_events.parquet", SCHEMAS["app_events"], events, parts)
+    key = lambda found: {(r.experiment_id, r.week_start): (r.n_control, r.conv_control, r.n_treatment, r.conv_treatment) for r in found.collect()}
+    once = key(experiment_monitor(spark, f"{scratch}/once", f"{scratch}/out1", lateness="30 days"))
+    assert sum(n[0] + n[2] for n in once.values()) == 118 and sum(n[1] + n[3] for n in once.values()) > 20
+    assert key(experiment_monitor(spark, f"{scratch}/often", f"{scratch}/out2", lateness="30 days", max_files=1)) == once
+
+
 def test_event_ingest_quarantines_and_deduplicates(spark, scratch):
     rows = _rows() + [(20_000, 5, "login", datetime(2023, 12, 31), datetime(2024, 1, 1), "ios", "1", None, None),
                       (20_001, 5, "login", datetime(2026, 1, 1), datetime(2024, 5, 1), "ios", "1", None, None)]
