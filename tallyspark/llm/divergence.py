@@ -13,6 +13,7 @@ compared by Neyman's chi-square, in whole numbers, so every run gives the same r
 from __future__ import annotations
 
 import itertools
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -28,7 +29,7 @@ from tallyspark.llm.common import store, utf8
 
 SCALE = 1_000_000_000  # what a distribution adds up to, before smoothing and rounding
 _FIELD_BITS = 1 << 25
-_FLUSH = 500_000
+_FLUSH = 800_000
 # Terms consist of ASCII letters, in lower case, and of all other characters beyond ASCII.
 _TERMS = bytes(b + 32 if 0x41 <= b <= 0x5A else b if b >= 0x80 or 0x61 <= b <= 0x7A else 0x20 for b in range(256))
 
@@ -76,6 +77,8 @@ def _rows(counters: dict[tuple, Counter], names: list[str]) -> pa.RecordBatch:
 def _count(docs: DataFrame, keys: list[str], frequent: Frequent, length: int | None, each: type) -> DataFrame:
     """How often the chosen prefixes occur by ``keys``: in documents if ``each`` is set, in all if it is list."""
     names = [*keys, "prefix", "n"]
+    # Terms too short for a prefix have been decided on; looking for long ones alone is much faster.
+    find = re.compile(rb"[^ ]{%d,}" % frequent.length).findall if frequent.length else bytes.split
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chosen: dict[str, _Chosen] = {}
@@ -87,7 +90,7 @@ def _count(docs: DataFrame, keys: list[str], frequent: Frequent, length: int | N
                     chosen[key[0]] = _Chosen(key[0], frequent, length)
                 counter = counters.setdefault(tuple(key), Counter())
                 size -= len(counter)
-                terms: Iterable = map(chosen[key[0]].__getitem__, each(text.translate(_TERMS).split()))
+                terms: Iterable = map(chosen[key[0]].__getitem__, each(find(text.translate(_TERMS))))
                 counter.update(terms if each is list else set(terms))
                 size += len(counter)
                 if size > _FLUSH:
@@ -100,29 +103,13 @@ def _count(docs: DataFrame, keys: list[str], frequent: Frequent, length: int | N
     return docs.select(*keys, "text").mapInArrow(count, schema).groupBy(*keys, "prefix").agg(F.sum("n").alias("n"))
 
 
-def _long_terms(docs: DataFrame, frequent: Frequent) -> DataFrame:
-    """The documents with only those terms that a longer prefix has to decide on."""
-    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chosen: dict[str, _Chosen] = {}
-        for batch in batches:
-            rows = []
-            for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
-                if lang not in chosen:
-                    chosen[lang] = _Chosen(lang, frequent, None)
-                if terms := set(map(chosen[lang].__getitem__, set(text.translate(_TERMS).split()))) - {None}:
-                    rows.append((lang, b" ".join(terms)))
-            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.binary())], ["lang", "text"])
-
-    return docs.select("lang", "text").mapInArrow(reduce, "lang string, text binary")
-
-
-def frequent_terms(docs: DataFrame, least: int = 3, first_length: int = 4) -> DataFrame:
+def frequent_terms(docs: DataFrame, least: int = 3, first_length: int = 8) -> DataFrame:
     """lang and term (binary) of all terms in at least ``least`` documents of their language.
 
     ``docs`` has lang and text (binary), neither null. Prefixes have ``first_length`` bytes, then
     three times as many in each step. A prefix that is shorter than that is a whole term.
     """
-    kept, frequent, length, step = [], Frequent(0, None), first_length, 0
+    kept, frequent, length = [], Frequent(0, None), first_length
     while True:
         found = store(_count(docs, ["lang"], frequent, length, set).where(F.col("n") >= least), "frequent-prefixes")
         kept.append(found.where(F.length("prefix") < length).select("lang", F.col("prefix").alias("term")))
@@ -130,9 +117,7 @@ def frequent_terms(docs: DataFrame, least: int = 3, first_length: int = 4) -> Da
         if longer.isEmpty():
             break
         frequent = Frequent.of(longer, length)
-        length, step = 3 * length, step + 1
-        if step > 1:  # few terms are this long, so the next steps read only them
-            docs = store(_long_terms(docs, frequent), "long-terms")
+        length *= 3
     result = kept[0]
     for more in kept[1:]:
         result = result.unionByName(more)
