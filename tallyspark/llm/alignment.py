@@ -16,8 +16,12 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from codecs import charmap_decode
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
+from string import ascii_lowercase
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +38,7 @@ _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 _PART = 1_000_000  # characters of a text looked at together
 _PLACES = 1 << 16  # documents in a block at most
 _LINKS_TOGETHER = 1_000_000  # distinct links of documents in a block, about
-_MAX_WORDS = 250_000
+_MAX_WORDS = 400_000
 
 _COLUMNS = {"block": pa.int64(), "place": pa.int64(), "doc_id": pa.int64(), "n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(),
             "groups_sha256": pa.string(), "pair": pa.int64(), "plane": pa.int32(), "n": pa.int64(), "bitmap": pa.binary()}
@@ -51,7 +55,8 @@ class AlignedWords(dict):
     """Words met so far. Each has its groups as text, its links, and its tokens of either kind.
 
     A link's number is the first id times the size of the second vocabulary, plus the second id.
-    The value is None if the tokens don't give the word's own bytes.
+    The value is None if the tokens don't give the word's own bytes. Where no token can join the last
+    letter with the mark after it, "word," is put together from what is known of "word" and ",".
     """
 
     def __init__(self, folder: str):
@@ -59,33 +64,53 @@ class AlignedWords(dict):
         from tokenizers import Tokenizer
         self._a = Tokenizer.from_file(os.path.join(folder, BYTE_FILE))
         self._a.encode_special_tokens = True
+        self._merge_a = self._a.model
         self._b = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, PIECE_FILE))
         byte_of = {letter: i for i, letter in enumerate(BYTE_LETTERS)}
         self._bytes_a = [bytes(byte_of.get(c, 0) for c in self._a.id_to_token(i) or "") for i in range(self._a.get_vocab_size())]
-        pieces = [(i, self._b.id_to_piece(i)) for i in range(self._b.get_piece_size())]
-        self._bytes_b = [bytes([int(p[1:-1], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces]
-        if any("▁" in p.lstrip("▁") for _, p in pieces):
+        pieces = [self._b.id_to_piece(i) for i in range(self._b.get_piece_size())]
+        self._bytes_b = [bytes([int(p[1:-1], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self._texts = [*map(str, range(max(len(self._bytes_a), len(self._bytes_b))))]
+        if any("▁" in p.lstrip("▁") for p in pieces):
             raise ValueError(f"{PIECE_FILE} has pieces across words")
+        self._joined = {x + y for p in pieces for x, y in pairwise(p)}
+        self._after_letter: dict[str, tuple | None] = {}
 
-    def __missing__(self, word: str) -> tuple[str, bytes, int, int] | None:
-        a, b = self._a.encode(" " + word, add_special_tokens=False).ids, self._b.encode(word)
+    def _align(self, text: bytes, a: list[int], b: list[int]) -> tuple[str, bytes, int, int] | None:
+        """What is kept of a text with these tokens."""
         parts_a, parts_b = [self._bytes_a[i] for i in a], [self._bytes_b[i] for i in b]
-        text = (" " + word).encode("utf-8", "replace")
-        found = None
-        if b"".join(parts_a) == text == b"".join(parts_b):
-            groups, links = [], []
-            i = j = first_a = first_b = end_a = end_b = 0
-            while i < len(a):
-                end_a += len(parts_a[i])
-                i += 1
-                while end_b < end_a:
-                    end_b += len(parts_b[j])
-                    j += 1
-                if end_a == end_b:
-                    groups.append(f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
-                    links.append(a[i - 1] * len(self._bytes_b) + b[j - 1])
-                    first_a, first_b = i, j
-            found = ";".join(groups), np.array(links, np.int64).tobytes(), len(a), len(b)
+        if not b"".join(parts_a) == text == b"".join(parts_b):
+            return None
+        ends_a, ends_b = [*accumulate(map(len, parts_a))], [*accumulate(map(len, parts_b))]
+        names, groups, links, i, j = self._texts, [], [], 0, 0
+        if ends_a == ends_b:
+            return (";".join([f"{names[x]}|{names[y]}" for x, y in zip(a, b)]), pack(f"={len(a)}q", *[x * len(self._bytes_b) + y for x, y in zip(a, b)]),
+                    len(a), len(b))
+        for end in sorted({*ends_a}.intersection(ends_b)):
+            to_i, to_j = ends_a.index(end, i) + 1, ends_b.index(end, j) + 1
+            groups.append(f"{','.join([names[x] for x in a[i:to_i]])}|{','.join([names[x] for x in b[j:to_j]])}")
+            links.append(a[to_i - 1] * len(self._bytes_b) + b[to_j - 1])
+            i, j = to_i, to_j
+        return ";".join(groups), pack(f"={len(links)}q", *links), len(a), len(b)
+
+    def _tail(self, marks: str) -> tuple | None:
+        """``marks`` as they stand after a letter that no token joins with them."""
+        if marks not in self._after_letter:
+            letter = next((c for c in ascii_lowercase if c + marks[0] not in self._joined), None)
+            a, b = (self._a.encode(f" {letter}{marks}", add_special_tokens=False).ids, self._b.encode(f"{letter}{marks}")) if letter else ([], [])
+            self._after_letter[marks] = self._align(marks.encode(), a[1:], b[1:])
+        return self._after_letter[marks]
+
+    def __missing__(self, word: str) -> tuple[str, bytes, int, int] | None:
+        core = word.rstrip(".,;:!?")
+        if (len(core) < len(word) and core.isalpha() and word[len(core) - 1:len(core) + 1] not in self._joined
+                and (first := self[core]) and (rest := self._tail(word[len(core):]))):
+            found = f"{first[0]};{rest[0]}", first[1] + rest[1], first[2] + rest[2], first[3] + rest[3]
+        elif word.isalpha() and max(word) < "\u0250":  # Latin letters are never cut before merging
+            text = b" " + word.encode()
+            found = self._align(text, [t.id for t in self._merge_a.tokenize(charmap_decode(text, "strict", BYTE_LETTERS)[0])], self._b.encode(word))
+        else:
+            found = self._align((" " + word).encode("utf-8", "replace"), self._a.encode(" " + word, add_special_tokens=False).ids, self._b.encode(word))
         if len(self) > _MAX_WORDS:
             self.clear()
         self[word] = found
