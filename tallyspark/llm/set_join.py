@@ -15,10 +15,10 @@ every link between different sets without comparing all pairs.
    group of changed copies, the one closest to the original.
 4. Further answers come from those already computed. The Jaccard distance obeys the triangle
    inequality: followers x and y of one leader l are linked if d(x, l) + d(y, l) <= 1 - t, and
-   not linked if |d(x, l) - d(y, l)| > 1 - t. Followers linked to one leader are paired through
-   it, all others through the index lists. What is left is compared one by one.
-
-If only the groups are wanted, sets that are already in one group are not compared again.
+   not linked if |d(x, l) - d(y, l)| > 1 - t. To find the groups, sets that are already in one
+   group are not compared again. To count links, the followers of a leader are put into blocks by
+   their distance from it. Pairs of blocks are settled as a whole where distances allow, and
+   else compared by one matrix product, which returns a count for each set, not a row for each pair.
 """
 
 from __future__ import annotations
@@ -39,8 +39,12 @@ from tallyspark.llm.components import connected_components
 from tallyspark.llm.exact_copies import golomb_decode, golomb_encode
 
 _SENT_TOGETHER = 1_000_000  # shingles a task holds before it sends them
+_TEXT_PER_OWNER = 30_000_000  # bytes whose shingles one owner receives, about
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _KEYS_TO_BROADCAST = 1_000_000
+_BLOCK = 256  # sets compared with as many others at once
+_COLUMNS = 8_192  # shingles of a matrix
+_PAIRS_TOGETHER = 50
 
 
 def shingle_hashes(text: bytes, words: int) -> np.ndarray:
@@ -69,7 +73,9 @@ def _least_common(size: np.ndarray | int, percent: int) -> np.ndarray | int:
 
 def _shared_shingles(docs: DataFrame, words: int) -> DataFrame:
     """doc_id, key, n_shingles, digest (of the set) and how many shingles occur elsewhere too."""
-    owners, bits = shuffle_partitions(docs), min(60, math.ceil(math.log2(docs.count() + 2)) + 22)
+    size = docs.agg(F.count("*").alias("rows"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
+    owners = max(shuffle_partitions(docs), math.ceil(size.bytes / _TEXT_PER_OWNER))
+    bits = min(60, math.ceil(math.log2(size.rows + 2)) + 22)
     names = ["doc_id", "key", "n_shingles", "digest", "sender", "place", "owner", "hashes", "places"]
     kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
 
@@ -164,20 +170,19 @@ def _links(compared: DataFrame, percent: int) -> DataFrame:
 @dataclass
 class LinkedSets:
     """``rows``: doc_id, key (the row's hash), n_shingles and digest (of its set) of every row.
-    ``sets``: digest, set_key (the least key of its rows), least_id and copies of each distinct
-    set that may have a partner. ``links``: set keys a < b of linked sets, each pair once.
-    ``groups``: node (a set key) and component of every linked set."""
+    ``same``: digest, set_key (the least key of its rows), least_id and copies of each distinct
+    set that may have a partner. ``groups``: node (a set key) and component of every linked set.
+    ``sets``, ``lists`` and ``followed``: the sets' shingles, index lists and leaders."""
     rows: DataFrame
-    sets: DataFrame
-    links: DataFrame
+    same: DataFrame
     groups: DataFrame
+    sets: DataFrame
+    lists: DataFrame
+    followed: DataFrame
 
 
-def find_links(docs: DataFrame, words: int = 5, percent: int = 80, every: bool = True) -> LinkedSets:
-    """The distinct shingle sets of ``docs`` (doc_id, text) and the links between them.
-
-    Without ``every``, there are only as many links as it takes to connect each group.
-    """
+def find_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> LinkedSets:
+    """The distinct shingle sets of ``docs`` (doc_id, text) and the groups that links make of them."""
     rows = store(_shared_shingles(docs, words), "shared-shingles")
     # Equal sets have one key. A row may have a partner only if enough of its shingles are shared.
     close = rows.where((F.col("n_shingles") > 0) & (100 * F.col("shared") >= percent * F.col("n_shingles")))
@@ -216,10 +221,7 @@ def find_links(docs: DataFrame, words: int = 5, percent: int = 80, every: bool =
                .agg(F.max(F.struct("count", "leader")).alias("most")).select(F.col("key").alias("a"), F.col("most.leader").alias("b")))
     compared = store(_compare(leaders, sets), "compared-leaders")
     links = _links(compared, percent).select("a", "b")
-    if every:  # what the leader's own links settle: the leader with its linked followers
-        groups = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    else:
-        groups = store(connected_components(links), "leader-groups")
+    groups = store(connected_components(links), "leader-groups")
 
     followed = compared.select(F.col("a").alias("key"), F.col("b").alias("of"), F.col("n_a").alias("n"),
                                (1 - F.col("common") / (F.col("n_a") + F.col("n_b") - F.col("common"))).alias("distance"))
@@ -238,18 +240,94 @@ def find_links(docs: DataFrame, words: int = 5, percent: int = 80, every: bool =
             .select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct())
     more = _links(_compare(store(left, "open-pairs"), sets), percent).select("a", "b")
     links = store(links.unionByName(more), "links")
-    groups = store(connected_components(links), "groups")  # links between followers of one leader add nothing to them
-    if every:
-        near = followed.join(links.select(F.col("a").alias("key"), F.col("b").alias("of")), ["key", "of"], "left_semi")
-        x, y = near.alias("x"), near.alias("y")
-        through = store(x.join(y, (F.col("x.of") == F.col("y.of")) & (F.col("x.key") < F.col("y.key"))
-                               & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")))
-                        .select(F.col("x.key").alias("a"), F.col("y.key").alias("b"),
-                                (F.col("x.distance") + F.col("y.distance") <= 1 - percent / 100 - 1e-9).alias("sure")), "follower-pairs")
-        verified = _links(_compare(through.where(~F.col("sure")).select("a", "b"), sets), percent).select("a", "b")
-        links = links.unionByName(through.where("sure").select("a", "b")).unionByName(verified)
-        links = store(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "all-links")
-    return LinkedSets(rows, same, links, groups)
+    groups = store(connected_components(links), "groups")
+    return LinkedSets(rows, same, groups, sets, lists, followed)
+
+
+def _in_blocks(found: LinkedSets, percent: int) -> DataFrame:
+    """Sets with a place in the index lists: key, family (their leader), distance and block. A block
+    holds about ``_BLOCK`` followers with similar distances from their leader."""
+    keys = found.lists.select("key").distinct()
+    place = keys.join(found.followed.select("key", F.col("of").alias("family"), "distance"), "key", "left").select(
+        "key", F.coalesce("family", "key").alias("family"), F.coalesce("distance", F.lit(0.0)).alias("distance"))
+    place = place.withColumn("band", F.floor(F.col("distance") / ((1 - percent / 100) / 4 + 1e-6)))
+    sizes = place.groupBy("family", "band").agg(F.ceil(F.count("*") / _BLOCK).alias("parts"))
+    return place.join(sizes, ["family", "band"]).select(
+        "key", "family", "distance", F.xxhash64("family", "band", F.pmod(F.xxhash64("key"), F.col("parts"))).alias("block"))
+
+
+def _block_pairs(found: LinkedSets, placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs a <= b of blocks that may hold linked sets: those of one leader, unless their distances
+    from it differ too much, and those that meet in an index list."""
+    blocks = placed.groupBy("family", "block").agg(F.min("distance").alias("low"), F.max("distance").alias("high"))
+    x, y = blocks.alias("x"), blocks.alias("y")
+    apart = 1 - percent / 100 + 1e-9
+    same = x.join(y, (F.col("x.family") == F.col("y.family")) & (F.col("x.block") <= F.col("y.block"))
+                  & (F.col("x.low") - F.col("y.high") <= apart) & (F.col("y.low") - F.col("x.high") <= apart))
+    # Within a list, a block is as good as its best set: sizes must match, and enough shingles must be left.
+    met = (found.lists.join(placed.select("key", "family", "block"), "key").groupBy("shingle", "family", "block")
+           .agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max(F.col("n") - F.col("at")).alias("left"))
+           .withColumn("families", F.min("family").over(Window.partitionBy("shingle")) < F.max("family").over(Window.partitionBy("shingle"))).where("families"))
+    x, y = met.alias("x"), met.alias("y")
+    other = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.block") < F.col("y.block")) & (F.col("x.family") != F.col("y.family"))
+                   & (100 * F.col("x.most") >= percent * F.col("y.least")) & (100 * F.col("y.most") >= percent * F.col("x.least"))
+                   & (F.least("x.left", "y.left") >= F.ceil(percent * (F.col("x.least") + F.col("y.least")) / (100 + percent) - 1e-9)))
+    ends = F.col("x.block").alias("a"), F.col("y.block").alias("b")
+    return same.select(*ends).unionByName(other.select(*ends).distinct())
+
+
+def common_shingles(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of each set of ``a`` with each of ``b``."""
+    every = np.concatenate([*a, *b])
+    split = sum(map(len, a))
+    shared = np.intersect1d(every[:split], every[split:])
+    common = np.zeros((len(a), len(b)), np.float32)
+    for first in range(0, len(shared), _COLUMNS):
+        columns = shared[first:first + _COLUMNS]
+        matrix = np.zeros((len(a) + len(b), len(columns)), np.float32)
+        for i, values in enumerate([*a, *b]):
+            inside = values[np.searchsorted(values, columns[0]):np.searchsorted(values, columns[-1], "right")]
+            at = np.searchsorted(columns, inside)
+            matrix[i, at[columns[at] == inside]] = 1
+        common += matrix[:len(a)] @ matrix[len(a):].T
+    return common.astype(np.int64)
+
+
+def count_partners(found: LinkedSets, percent: int) -> DataFrame:
+    """set_key and others: the rows whose sets differ from this one and are linked to it."""
+    def compare(table: pa.Table) -> pa.Table:
+        a, b, side, key, copies, family, distance = (table[c].to_numpy() for c in ("a", "b", "side", "key", "copies", "family", "distance"))
+        sets = [np.frombuffer(h, np.uint64) for h in table["hashes"].to_pylist()]
+        order = np.lexsort((side, b, a))
+        cuts = np.flatnonzero(np.diff(a[order]) | np.diff(b[order])) + 1
+        partners = np.zeros(len(key), np.int64)
+        for rows in np.split(order, cuts):
+            x, y = rows[side[rows] == 0], rows[side[rows] == 1]
+            itself = not len(y)
+            y = x if itself else y
+            if family[x[0]] == family[y[0]] and distance[x].max() + distance[y].max() <= 1 - percent / 100 - 1e-9:
+                linked = np.ones((len(x), len(y)), bool)
+            else:
+                common = common_shingles([sets[i] for i in x], [sets[i] for i in y])
+                sizes = np.array([len(sets[i]) for i in x])[:, None] + np.array([len(sets[i]) for i in y])
+                linked = 100 * common >= percent * (sizes - common)
+            if itself:
+                np.fill_diagonal(linked, False)
+            partners[x] += linked @ copies[y]
+            if not itself:
+                partners[y] += copies[x] @ linked
+        return pa.table({"set_key": pa.array(key), "others": pa.array(partners)})
+
+    placed = store(_in_blocks(found, percent), "blocks")
+    pairs = store(_block_pairs(found, placed, percent), "block-pairs")
+    number = F.struct(F.lit(0).alias("side"), F.col("a").alias("block")), F.struct(F.lit(1).alias("side"), F.col("b").alias("block"))
+    sides = pairs.select("a", "b", F.inline(F.when(F.col("a") == F.col("b"), F.array(number[0])).otherwise(F.array(*number))))
+    members = placed.join(found.sets.select("key", "hashes"), "key").join(found.same.select(F.col("set_key").alias("key"), "copies"), "key")
+    # Most blocks hold a few sets, so a task takes many of their pairs together.
+    tasks = max(1, math.ceil(pairs.count() / _PAIRS_TOGETHER))
+    return (sides.join(members, "block").withColumn("task", F.pmod(F.xxhash64("a", "b"), F.lit(tasks)))
+            .select("task", "a", "b", "side", "key", "copies", "family", "distance", "hashes").groupBy("task")
+            .applyInArrow(compare, "set_key long, others long").groupBy("set_key").agg(F.sum("others").alias("others")))
 
 
 def link_similar(docs: DataFrame, words: int = 5, percent: int = 80, count_links: bool = True) -> DataFrame:
@@ -262,14 +340,13 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80, count_links
     and links with nothing. Equal sets link, so repeated rows do. Other columns are ignored; an
     empty table gives an empty result.
     """
-    found = find_links(docs, words, percent, every=count_links)
-    named = found.sets.join(found.groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
+    found = find_groups(docs, words, percent)
+    named = found.same.join(found.groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
         "component_id", F.min("least_id").over(Window.partitionBy(F.coalesce("component", "set_key"))))
     columns = ["digest", "component_id"]
     if count_links:
-        both = found.links.unionByName(found.links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        others = both.join(found.sets.select(F.col("set_key").alias("b"), "copies"), "b").groupBy(F.col("a").alias("set_key")).agg(F.sum("copies").alias("others"))
-        named = named.join(others, "set_key", "left").withColumn("n_links", F.col("copies") - 1 + F.coalesce("others", F.lit(0)))
+        named = named.join(count_partners(found, percent), "set_key", "left").withColumn(
+            "n_links", F.col("copies") - 1 + F.coalesce("others", F.lit(0)))
         columns.append("n_links")
     return found.rows.join(store(named.select(columns), "named-sets"), "digest", "left").select(
         "doc_id", F.col("key").alias("row_hash"), F.col("n_shingles").cast("long").alias("n_shingles"),
