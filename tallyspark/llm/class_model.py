@@ -5,11 +5,13 @@ class before it with the probability of the word within its class:
 
     P(w | v) = P(c(w) | c(v)) * P(w | c(w))
 
-Classes come from exchange clustering: units move to the class that raises the likelihood
-most, until few move. Units are the most frequent words and, for all other words (unseen ones
-too), groups that share a word ending; so every word has a class, whatever the vocabulary.
-The bigram counts between units fill a matrix whose size does not depend on the corpus.
-Word counts do grow with it: they stay a distributed table and are joined to the texts.
+Classes come from exchange clustering: words move to the class that raises the likelihood most.
+It begins on the driver with the few hundred most frequent words and, for all others, groups that
+share a word ending, since their bigram counts fill a matrix whose size does not depend on the
+corpus. Then Spark counts the classes before and after each of some hundred thousand words, and
+each of them moves to the class that suits its own neighbours best. What is rarer still, unseen words
+too, has the class of its ending, so every word has one, whatever the vocabulary.
+Word counts do grow with the corpus: they stay a distributed table and are joined to the texts.
 """
 
 from __future__ import annotations
@@ -17,19 +19,23 @@ from __future__ import annotations
 import itertools
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import store, utf8
+from tallyspark.llm.common import split_words, store, utf8
 
 END = b"\n"  # ends each text; no word contains white space
 _ENDING = 3  # bytes of a word that name its group
 _FLUSH = 500_000
+_SLICE = 4_096  # units whose neighbours are summed together
+_WORDS_TOGETHER = 100_000  # of one or many texts that a task looks at together
 
 
 @dataclass
@@ -46,18 +52,28 @@ class ClassModel:
     class_tokens: np.ndarray  # log10 of the tokens in each class
 
 
+def _tokens(text: bytes) -> Iterator[list[bytes]]:
+    """The text's words in lower case, and END after the last; of a long text, a part at a time."""
+    held = None
+    for words in split_words(text.lower()):
+        if held is not None:
+            yield held
+        held = words
+    yield [*held, END]
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """word (binary) and n over all texts, each text ended by END."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
         flush = lambda: pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                seen.update(text.lower().split())
-                seen[END] += 1
-                if len(seen) > _FLUSH:
-                    yield flush()
-                    seen.clear()
+            for text in batch.column(0):
+                for tokens in _tokens(text.as_py()):
+                    seen.update(tokens)
+                    if len(seen) > _FLUSH:
+                        yield flush()
+                        seen.clear()
         if seen:
             yield flush()
 
@@ -72,23 +88,75 @@ def _units(words: list[bytes], frequent: dict[bytes, int], endings: dict[bytes,
     return units
 
 
-def count_unit_pairs(docs: DataFrame, frequent: dict[bytes, int], endings: dict[bytes, int], units: int) -> np.ndarray:
-    """How often unit v follows unit u, as a matrix. The last unit takes all other words."""
+def _read_units(batches: Iterator[pa.RecordBatch], number: Callable[[list[bytes]], np.ndarray]) -> Iterator[np.ndarray]:
+    """Numbers of all tokens in a row, END first; about ``_WORDS_TOGETHER`` at a time, each part
+    beginning with the last number of the one before."""
+    held, last = [END], np.zeros(0, np.int64)
+    for batch in batches:
+        for text in batch.column(0):
+            for tokens in _tokens(text.as_py()):
+                held += tokens
+                if len(held) > _WORDS_TOGETHER:
+                    found = np.concatenate([last, number(held)])
+                    yield found
+                    held, last = [], found[-1:]
+    yield np.concatenate([last, number(held)]) if held else last
+
+
+def count_pairs(docs: DataFrame, number: Callable[[list[bytes]], np.ndarray], size: int) -> np.ndarray:
+    """How often number v follows number u, as a matrix; ``number`` gives each word's, below ``size``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = np.zeros(units * units, np.int64)
-        for batch in batches:
-            split = [[*text.lower().split(), END] for text in batch.column(0).to_pylist()]
-            if split:
-                u = _units([END, *itertools.chain.from_iterable(split)], frequent, endings, units - 1)
-                pairs += np.bincount(u[:-1] * units + u[1:], minlength=units * units)
+        pairs = np.zeros(size * size, np.int64)
+        for u in _read_units(batches, number):
+            pairs += np.bincount(u[:-1] * size + u[1:], minlength=size * size)
         used = np.flatnonzero(pairs)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(pairs[used])], ["pair", "n"])
 
     rows = (docs.select(utf8("text").alias("text")).mapInArrow(count, "pair long, n long")
             .groupBy("pair").agg(F.sum("n").alias("n")).toPandas())
-    matrix = np.zeros(units * units)
+    matrix = np.zeros(size * size)
     matrix[rows["pair"].to_numpy(np.int64)] = rows["n"]
-    return matrix.reshape(units, units)
+    return matrix.reshape(size, size)
+
+
+def move_to_best_class(docs: DataFrame, number: Callable[[list[bytes]], np.ndarray], class_of: np.ndarray, joint: np.ndarray) -> np.ndarray:
+    """The class of each unit that suits the classes before and after it best, all others staying put.
+
+    ``joint`` counts class pairs under ``class_of``. Tasks add up neighbours in a matrix of units and
+    classes and send it on in slices, so each slice's units are summed and decided on together.
+    """
+    classes = len(joint)
+    log_next = np.log((joint + 1 / classes) / (joint.sum(1, keepdims=True) + 1))
+    log_tokens = np.log(joint.sum(0) + 1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        beside = np.zeros(len(class_of) * 2 * classes, np.int32)
+        for u in _read_units(batches, number):
+            c = class_of[u]
+            np.add.at(beside, u[1:] * 2 * classes + c[:-1], 1)
+            np.add.at(beside, u[:-1] * 2 * classes + classes + c[1:], 1)
+        for i, first in enumerate(range(0, len(beside), _SLICE * 2 * classes)):
+            part = beside[first:first + _SLICE * 2 * classes]
+            used = np.flatnonzero(part)
+            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int64()), pa.array([used.astype("<u4").tobytes()], pa.binary()),
+                                              pa.array([part[used].astype("<u4").tobytes()], pa.binary())], ["slice", "at", "n"])
+
+    def choose(table: pa.Table) -> pa.Table:
+        beside = np.zeros(_SLICE * 2 * classes)
+        for at, n in zip(table["at"].to_pylist(), table["n"].to_pylist()):
+            beside[np.frombuffer(at, "<u4")] += np.frombuffer(n, "<u4")
+        before, after = np.moveaxis(beside.reshape(_SLICE, 2, classes), 1, 0)
+        gain = before @ log_next + after @ log_next.T - before.sum(1, keepdims=True) * log_tokens
+        gain[:, 0] = -np.inf  # the class of END
+        met = np.flatnonzero(before.sum(1))
+        return pa.table({"unit": pa.array(met + table["slice"][0].as_py() * _SLICE), "class": pa.array(gain[met].argmax(1))})
+
+    moved = (docs.select(utf8("text").alias("text")).mapInArrow(count, "slice long, at binary, n binary")
+             .groupBy("slice").applyInArrow(choose, "unit long, class long").toPandas())
+    result = class_of.copy()
+    result[moved["unit"].to_numpy(np.int64)] = moved["class"]
+    result[0] = 0
+    return result
 
 
 def exchange(pairs: np.ndarray, classes: int, fixed: int = 1, sweeps: int = 12) -> np.ndarray:
@@ -138,40 +206,73 @@ def exchange(pairs: np.ndarray, classes: int, fixed: int = 1, sweeps: int = 12)
     return assigned
 
 
+def most_frequent(words: DataFrame, most: int) -> pd.DataFrame:
+    """The most frequent words, at most ``most``, by falling count. Words that are as frequent as
+    the first one too many stay out, too.
+
+    How frequent a word must be is read from a histogram of counts: first by their size, then exact
+    where the limit lies. So only the words asked for go to the driver.
+    """
+    def limit(bins: list, above: int) -> tuple[float, int]:
+        for value, count in sorted(bins, reverse=True):
+            if above + count > most:
+                return value, above
+            above += count
+        return 0, above
+
+    size = F.floor(F.log2("n") * 8)
+    edge, above = limit([tuple(r) for r in words.groupBy(size.alias("size")).count().collect()], 0)
+    least, _ = limit([tuple(r) for r in words.where(size == edge).groupBy("n").count().collect()], above)
+    found = words.where((size > edge) | (size == edge) & (F.col("n") > least)).toPandas()
+    found["word"] = [bytes(w) for w in found["word"]]
+    return found.sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
+
+
 def train(docs: DataFrame, classes: int = 48, frequent_words: int = 768, ending_groups: int = 255,
           head_words: int = 200_000) -> ClassModel:
     """Learn from the texts of ``docs``. A null text is an empty one.
 
-    ``head_words`` bounds the words whose counts are sent to every task. An empty table gives
-    a model that knows only the end token's class.
+    ``head_words`` bounds the words that get classes by their own neighbours, and whose counts and
+    classes are sent to every task. An empty table gives a model that knows only the end token's class.
     """
     words = store(count_words(docs), "word-counts")
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("types"),
                        F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).first()
-    top = words.where(F.col("word") != F.lit(END)).orderBy(F.desc("n"), "word").limit(head_words).toPandas()
-    top["word"] = [bytes(w) for w in top["word"]]
+    top = most_frequent(words.where(F.col("word") != F.lit(END)), head_words)
     frequent = {END: 0} | {w: i for i, w in enumerate(top["word"][:frequent_words], 1)}
     ending = F.expr(f"substring(word, greatest(length(word) - {_ENDING} + 1, 1), {_ENDING})")
-    least = int(top["n"].iloc[min(frequent_words, len(top)) - 1]) if len(top) else 0
-    groups = (words.where(F.col("n") <= least).groupBy(ending.alias("ending")).agg(F.sum("n").alias("n"))
-              .orderBy(F.desc("n"), "ending").limit(ending_groups).collect())
-    endings = {bytes(r.ending): i for i, r in enumerate(groups, len(frequent))}
-    units = len(frequent) + len(endings) + 1
-    pairs = count_unit_pairs(docs, frequent, endings, units)
+    others = words.where(F.col("n") <= int(top["n"].iloc[min(frequent_words, len(top)) - 1])) if len(top) else words.where(F.col("word") != F.lit(END))
+    groups = others.groupBy(ending.alias("ending")).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "ending").limit(ending_groups).collect()
+    rank = {bytes(r.ending): i for i, r in enumerate(groups)}
+    shift = lambda first: {e: first + i for e, i in rank.items()}
+    spark = docs.sparkSession
+
+    # On the driver: classes of the most frequent words and of the endings.
+    endings, units = shift(len(frequent)), len(frequent) + len(rank) + 1
+    pairs = count_pairs(docs, partial(_units, frequent=frequent, endings=endings, other=units - 1), units)
     classes = min(classes, units)
     assigned = exchange(pairs, classes)
     joint = np.zeros((classes, classes))
     np.add.at(joint, (assigned[:, None], assigned[None, :]), pairs)
+
+    # On Spark: all words of the head begin with these classes and move to their own.
+    number = {END: 0} | {w: i for i, w in enumerate(top["word"], 1)}
+    endings = shift(len(number))
+    other = len(number) + len(rank)
+    start = [assigned[frequent[w]] if w in frequent else assigned[len(frequent) + rank[w[-_ENDING:]]] if w[-_ENDING:] in rank else assigned[-1] for w in number]
+    class_of = np.concatenate([np.array(start, np.int64), assigned[len(frequent):]])
+    known = spark.sparkContext.broadcast((number, endings))
+    numbered = lambda tokens: _units(tokens, *known.value, other)
+    class_of = move_to_best_class(docs, numbered, class_of, joint)
+    joint = count_pairs(docs, lambda tokens: class_of[numbered(tokens)], classes)
+
     share = (joint.sum(0) + 1) / (joint.sum() + classes)
     transitions = np.log10((joint + share) / (joint.sum(1, keepdims=True) + 1))
-    of_ending = {e: int(assigned[u]) for e, u in endings.items()}
-    other = int(assigned[-1])
-    of_word = lambda w: int(assigned[frequent[w]]) if w in frequent else of_ending.get(w[-_ENDING:], other)
     ends = words.where(F.col("word") == F.lit(END)).select("n").first()
-    head = {w: (int(n), of_word(w)) for w, n in zip(top["word"], top["n"])} | {END: (ends.n if ends else 0, 0)}
+    head = {w: (int(n), int(c)) for w, n, c in zip(top["word"], top["n"], class_of[1:])} | {END: (ends.n if ends else 0, 0)}
     discount = totals.once / (totals.once + 2 * totals.twice) if totals.once else 0.5
-    return ClassModel(words, totals.tokens, totals.types, min(max(discount, 0.1), 0.9), head, of_ending, other, transitions,
-                      np.log10(np.maximum(joint.sum(0), 1)))
+    return ClassModel(words, totals.tokens, totals.types, min(max(discount, 0.1), 0.9), head, {e: int(class_of[u]) for e, u in endings.items()},
+                      int(class_of[other]), transitions, np.log10(np.maximum(joint.sum(0), 1)))
 
 
 def score(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -194,35 +295,47 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
     def known_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row per text with all that frequent words and classes give, and a row per rare word of it."""
         words, known, class_of, emission, base = shared.value
-        for batch in batches:
-            texts, rare_row, rare_word, rare_n = [], [], [], []
-            rows, ids = batch.column(0).to_pylist(), batch.column(1)
-            for row, text in zip(rows, batch.column(2).to_pylist()):
-                tokens = [*text.lower().split(), END]
-                at = np.fromiter(map(words.get, tokens, itertools.repeat(-1)), np.int64, len(tokens))
-                classes = class_of[at]
-                rare = np.flatnonzero(at < 0)
-                head = at[at >= 0]
-                total = emission[head].sum()
-                if len(rare):
-                    rare_words = [tokens[i] for i in rare.tolist()]
-                    classes[rare] = [endings.get(w[-_ENDING:], other) for w in rare_words]
-                    total -= class_tokens[classes[rare]].sum()
-                    times = Counter(rare_words)
-                    rare_row += [row] * len(times)
-                    rare_word += times.keys()
-                    rare_n += times.values()
-                total += transitions[np.concatenate([[0], classes[:-1]]), classes].sum()
-                texts.append((len(tokens), int(known[head].sum()), base[head].sum() - len(tokens) * seen_base, total))
+        texts, rare_row, rare_word, rare_n = [], [], [], []
+
+        def finished() -> pa.RecordBatch:
             n, m = len(texts), len(rare_row)
             column = lambda values, kind, after: pa.concat_arrays([pa.array(values, kind), pa.nulls(after, kind)])
-            tokens_, known_, base_, score_ = zip(*texts) if texts else ((), (), (), ())
-            yield pa.RecordBatch.from_arrays([
-                pa.array(rows + rare_row, pa.int64()), pa.concat_arrays([ids, pa.nulls(m, pa.int64())]),
+            rows, ids, tokens_, known_, base_, score_ = zip(*texts)
+            made = pa.RecordBatch.from_arrays([
+                pa.array([*rows, *rare_row], pa.int64()), column(ids, pa.int64(), m),
                 column(tokens_, pa.int64(), m), column(known_, pa.int64(), m), column(base_, pa.float64(), m),
                 column(score_, pa.float64(), m), pa.concat_arrays([pa.nulls(n, pa.binary()), pa.array(rare_word, pa.binary())]),
                 pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(rare_n, pa.int64())])],
                 ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "word", "times"])
+            texts.clear(), rare_row.clear(), rare_word.clear(), rare_n.clear()
+            return made
+
+        for batch in batches:
+            for row, doc_id, text in zip(*batch.columns):
+                n_tokens = n_known = last = 0
+                base_sum = total = 0.0
+                times: Counter = Counter()
+                for tokens in _tokens(text.as_py()):
+                    at = np.fromiter(map(words.get, tokens, itertools.repeat(-1)), np.int64, len(tokens))
+                    classes = class_of[at]
+                    rare = np.flatnonzero(at < 0)
+                    head = at[at >= 0]
+                    if len(rare):
+                        rare_words = [tokens[i] for i in rare.tolist()]
+                        classes[rare] = [endings.get(w[-_ENDING:], other) for w in rare_words]
+                        total -= class_tokens[classes[rare]].sum()
+                        times.update(rare_words)
+                    total += emission[head].sum() + transitions[np.concatenate([[last], classes[:-1]]), classes].sum()
+                    n_tokens, n_known, last = n_tokens + len(tokens), n_known + int(known[head].sum()), classes[-1]
+                    base_sum += base[head].sum()
+                texts.append((row.as_py(), doc_id.as_py(), n_tokens, n_known, base_sum - n_tokens * seen_base, total))
+                rare_row += [texts[-1][0]] * len(times)
+                rare_word += times.keys()
+                rare_n += times.values()
+                if len(rare_row) + len(texts) > _WORDS_TOGETHER:
+                    yield finished()
+        if texts:
+            yield finished()
 
     schema = "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, word binary, times long"
     parts = store(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), utf8("text").alias("text"))
