@@ -88,6 +88,10 @@ def _units(words: list[bytes], frequent: dict[bytes, int], endings: dict[bytes,
     return units
 
 
+def _classes_of(tokens: list[bytes], numbered: Callable[[list[bytes]], np.ndarray], class_of: np.ndarray) -> np.ndarray:
+    return class_of[numbered(tokens)]
+
+
 def _read_units(batches: Iterator[pa.RecordBatch], number: Callable[[list[bytes]], np.ndarray]) -> Iterator[np.ndarray]:
     """Numbers of all tokens in a row, END first; about ``_WORDS_TOGETHER`` at a time, each part
     beginning with the last number of the one before."""
@@ -229,9 +233,10 @@ def most_frequent(words: DataFrame, most: int) -> pd.DataFrame:
 
 
 def train(docs: DataFrame, classes: int = 48, frequent_words: int = 768, ending_groups: int = 255,
-          head_words: int = 200_000) -> ClassModel:
+          head_words: int = 200_000, sweeps: int = 1) -> ClassModel:
     """Learn from the texts of ``docs``. A null text is an empty one.
 
+    In each of ``sweeps``, all frequent words move to their best class at once; two passes over the texts.
     ``head_words`` bounds the words that get classes by their own neighbours, and whose counts and
     classes are sent to every task. An empty table gives a model that knows only the end token's class.
     """
@@ -263,8 +268,9 @@ def train(docs: DataFrame, classes: int = 48, frequent_words: int = 768, ending_
     class_of = np.concatenate([np.array(start, np.int64), assigned[len(frequent):]])
     known = spark.sparkContext.broadcast((number, endings))
     numbered = lambda tokens: _units(tokens, *known.value, other)
-    class_of = move_to_best_class(docs, numbered, class_of, joint)
-    joint = count_pairs(docs, lambda tokens: class_of[numbered(tokens)], classes)
+    for _ in range(sweeps):
+        class_of = move_to_best_class(docs, numbered, class_of, joint)
+        joint = count_pairs(docs, partial(_classes_of, numbered=numbered, class_of=class_of), classes)
 
     share = (joint.sum(0) + 1) / (joint.sum() + classes)
     transitions = np.log10((joint + share) / (joint.sum(1, keepdims=True) + 1))
