@@ -13,11 +13,13 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
+_LETTER = regex.compile(r"\p{L}")
 _LEVEL = -2  # fast levels look for few, long matches, which separates languages best
 _BLOCK = 1 << 15  # later blocks of a long text see the dictionary again, not only the text
 
@@ -59,10 +61,11 @@ class _Classifier:
             self.prior.append(-math.log2(share) / 8)
 
     def sizes(self, text: str) -> list[float] | None:
-        """Compressed bytes per language, with the language's rarity counted as extra bytes."""
-        data = letters_only(text)
-        if not data:
+        """Compressed bytes per language, with the language's rarity counted as extra bytes.
+        None for a text without a letter; other numerals like ½ or Ⅶ are none."""
+        if not _LETTER.search(text):
             return None
+        data = letters_only(text)
         blocks = [data[i:i + _BLOCK] for i in range(0, len(data), _BLOCK)]
         return [p + sum(len(c.compress(b)) for b in blocks) for c, p in zip(self.compressors, self.prior)]
 

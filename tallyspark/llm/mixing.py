@@ -44,7 +44,7 @@ def learn_domains(docs: DataFrame, labels: DataFrame, max_documents: int = LABEL
                   .select("domain", F.array_distinct(_words("text")).alias("words")), "labelled-words")
     sizes = {r.domain: r["count"] for r in texts.groupBy("domain").count().orderBy("domain").collect()}
     if not sizes:
-        raise ValueError("no labelled document to learn domains from")
+        return docs.sparkSession.createDataFrame([], "word string"), {}
     total = sum(sizes.values())
     counts = texts.select("domain", F.explode("words").alias("word")).where("word <> ''").groupBy("word").agg(
         *(F.count_if(F.col("domain") == d).alias(f"n{i}") for i, d in enumerate(sizes)))
@@ -126,9 +126,14 @@ def mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float]) -> Dat
     """doc_id, row_hash, tokens, posterior and rate for every row of ``docs`` (doc_id, text).
 
     ``targets`` maps each domain of ``labels`` to its wanted share of tokens; domains that are
-    not labelled are left out, labelled ones without a target get 0.
+    not labelled are left out, labelled ones without a target get 0. Without any labelled document
+    there are no domains: posteriors are empty and every document is used once.
     """
     weights, scores = learn_domains(docs, labels)
+    if not scores:
+        tokens = F.size(F.array_remove(_words("text"), "")).cast("long")
+        return docs.select("doc_id", row_hash(docs).alias("row_hash"), tokens.alias("tokens"), F.array().cast("array<double>").alias("posterior"),
+                           F.lit(1.0).alias("rate"))
     posteriors = store(domain_posteriors(docs, weights, scores), "posteriors")
     return fit_rates(posteriors, {d: targets.get(d, 0.0) for d in scores})
 
