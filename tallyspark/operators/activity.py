@@ -1,8 +1,8 @@
-"""Who went dormant, and who of them comes back."""
+"""Who is active, who went dormant, and who of them comes back."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -28,3 +28,23 @@ def dormancy(events: DataFrame, dates: list[str], silent_days: int = 90, return_
     return every.join(counts, "as_of", "left").select(
         "as_of", F.coalesce("dormant_users", F.lit(0)).alias("dormant_users"), F.coalesce("reactivated", F.lit(0)).alias("reactivated"),
         (F.col("reactivated") / F.col("dormant_users")).alias("rate"))
+
+
+def active_users(events: DataFrame, first: str, last: str, spans: dict[str, int] | None = None) -> DataFrame:
+    """Per day from ``first`` to ``last``: distinct users with activity in the spans that end with it.
+
+    ``spans`` names columns and their days (by default dau, wau and mau). A user's active days cover
+    each span once: from each day for as long as it reaches, or until the user's next one. Only
+    the ends of these stretches are counted, so no user-day is repeated for the days that it covers.
+    """
+    spans = spans or {"dau": 1, "wau": 7, "mau": 30}
+    days = events.where("user_id is not null").select("user_id", F.to_date("event_ts").alias("day")).distinct()
+    following = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
+    ends = lambda n: F.least(F.date_add("day", n), F.coalesce("following", F.date_add("day", n)))
+    change = lambda day, name, n: F.struct(day.alias("day"), *(F.lit(n if s == name else 0).alias(s) for s in spans))
+    changes = days.withColumn("following", following).select(F.inline(F.array(
+        F.struct(F.col("day").alias("day"), *(F.lit(1).alias(s) for s in spans)), *(change(ends(n), s, -1) for s, n in spans.items()))))
+    per_day = changes.groupBy("day").agg(*(F.sum(s).alias(s) for s in spans))
+    every = events.sparkSession.range(1).select(F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))).alias("day"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)  # a row per day, however many users
+    return every.join(per_day, "day", "left").select("day", *(F.coalesce(F.sum(s).over(so_far), F.lit(0)).alias(s) for s in spans))

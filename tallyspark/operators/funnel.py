@@ -27,9 +27,9 @@ def step_times(events: DataFrame, steps: list[str], within_days: int = 7,
     t0 is the user's earliest event named ``steps[0]``. Step k is the earliest event named
     ``steps[k]`` strictly after step k-1 and at most ``within_days`` after t0; a missing
     step ends the path. Each step is a join of that step's events with the users still
-    on the path, followed by a grouped ``min``; both are keyed by user, and a hot user's
-    events are split by adaptive skew-join handling and combined map-side by the partial
-    ``min``, so no user's history is ever gathered in one task.
+    on the path, followed by a grouped ``min``, both keyed by user. Only events named like a step
+    take part, so a user who is very active otherwise is no heavier than others; those of one
+    user for one step do meet in one task.
     """
     ev = events.select(F.col(user).alias("_u"), F.col(name).alias("_name"), F.col(ts).alias("_ts"))
     start = (ev.where(F.col("_name") == steps[0]).groupBy("_u")
@@ -310,6 +310,24 @@ def activation_trend(flags: DataFrame, outcome: str = "f5", ts: str = "t0", week
                          F.avg("rate").over(frame).alias("rolling_rate"))
 
 
+def weekly_alerts(flags: DataFrame, group: str, steps: list[str] = ONBOARDING_STEPS) -> DataFrame:
+    """Groups that convert worse than all users of their week, per step.
+
+    A week begins on the Monday before the user's start. A group is at risk at a step with its users
+    who reached the step before. ``alert``: its rate and even the upper end of the rate's Wilson
+    interval lie below the rate of all users. A null group counts like any other.
+    """
+    n = len(steps)
+    counts = flags.groupBy(F.to_date(F.date_trunc("week", "t0")).alias("week"), group).agg(*(F.sum(f"f{k}").cast("long").alias(f"c{k}") for k in range(n)))
+    rows = F.inline(F.array(*(F.struct(F.lit(k).alias("step_index"), F.lit(steps[k]).alias("step"), F.col(f"c{k - 1}").alias("at_risk"),
+                                       F.col(f"c{k}").alias("converted")) for k in range(1, n))))
+    whole = Window.partitionBy("week", "step_index")  # a row per group
+    table = counts.select("week", group, rows).withColumn("overall_rate", S.div(F.sum("converted").over(whole), F.sum("at_risk").over(whole))).where("at_risk > 0")
+    rate, high = S.div("converted", "at_risk"), S.wilson_interval("converted", "at_risk")[1]
+    return table.select("week", group, "step_index", "step", "at_risk", "converted", rate.alias("rate"), "overall_rate", high.alias("ci_high"),
+                        ((rate < F.col("overall_rate")) & (high < F.col("overall_rate"))).alias("alert"))
+
+
 def sample_size_plan(flags: DataFrame, segment: str = "channel", outcome: str = "f3", ts: str = "t0",
                      mde: float = 0.05, alpha: float = 0.05, power: float = 0.8) -> DataFrame:
     """Required users per arm and days to run from each segment's baseline and daily traffic,

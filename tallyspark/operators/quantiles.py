@@ -2,14 +2,14 @@
 
 Spark's ``percentile`` aggregate merges a value-count map per group into a single task,
 which fails once one group (a busy channel, or the whole table for a global quantile)
-holds a large share of all rows. Here values are range-partitioned by (group, value),
-so a hot group is spread over many partitions; each partition ranks its slice, a small
-table of slice sizes turns local ranks into group ranks, and only the one or two rows
-at each wanted rank are kept.
+holds a large share of all rows. Here equal values are counted first, next to the data, and the
+counts are range-partitioned by (group, value). So neither a hot group nor a value that most rows
+share lands in one task. Each partition adds up its slice, a small table of slice totals
+turns local ranks into group ranks, and only the values at the wanted ranks are kept.
 
 The range partitioner's bounds come from a sample whose rows depend on the input's
 order, so two evaluations of the same partitioning may cut differently. The ranked
-slices are therefore checkpointed once in the shared folder, and both the slice sizes
+slices are therefore checkpointed once in the shared folder, and both the slice totals
 and the picked rows read that copy.
 """
 
@@ -36,38 +36,29 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[fl
               .select(F.struct(*[F.col(k) for k in out_keys] or [F.lit(0).alias("_all")]).alias("_k"),
                       F.col(value).cast("double").alias("_v")))
     keys = ["_k"]
-    ranged = vals.repartitionByRange(n_parts, *keys, "_v").withColumn("_pid", F.spark_partition_id())
-    local = cut_lineage(ranged.withColumn(
-        "_lr", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy("_v"))))
+    counted = vals.groupBy(*keys, "_v").agg(F.count("*").alias("_times"))
+    ranged = counted.repartitionByRange(n_parts, *keys, "_v").withColumn("_pid", F.spark_partition_id())
+    so_far = Window.partitionBy("_pid", *keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    local = cut_lineage(ranged.withColumn("_end", F.sum("_times").over(so_far)))
 
-    # Size of each group's slice in each partition; slices are ordered by partition id
-    # because the range partitioner orders by (keys, value).
-    slices = local.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_cnt"))
-    by_group = Window.partitionBy(*keys).orderBy("_pid")
-    slices = (slices
-              .withColumn("_off", F.coalesce(F.sum("_cnt").over(
-                  by_group.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-              .withColumn("_n", F.sum("_cnt").over(Window.partitionBy(*keys))))
+    # Rows of each group in each partition; slices are ordered by partition id because the range
+    # partitioner orders by (keys, value).
+    slices = local.groupBy("_pid", *keys).agg(F.max("_end").alias("_cnt"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.select("_pid", *keys, F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"),
+                           F.sum("_cnt").over(Window.partitionBy(*keys)).alias("_n"))
 
-    prob_arr = F.array(*[F.lit(float(p)) for p in probs])
-    wanted = (slices.select(*keys, "_n").dropDuplicates(keys)
-              .select(*keys, "_n", F.explode(prob_arr).alias("prob"))
-              .withColumn("_pos", F.col("prob") * (F.col("_n") - 1))
-              .withColumn("_lo", F.floor("_pos").cast("long") + 1)
-              .withColumn("_hi", F.ceil("_pos").cast("long") + 1)
-              .withColumn("_frac", F.col("_pos") - F.floor("_pos")))
-    ranks = wanted.select(*keys, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_rank"))
-
-    picked = (local.join(slices.select("_pid", *keys, "_off"), ["_pid", *keys])
-                   .withColumn("_rank", F.col("_off") + F.col("_lr"))
-                   .join(ranks, [*keys, "_rank"], "left_semi")
-                   .select(*keys, "_rank", "_v"))
-    lo = picked.select(*keys, F.col("_rank").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = picked.select(*keys, F.col("_rank").alias("_hi"), F.col("_v").alias("_vhi"))
-    return (wanted.join(lo, [*keys, "_lo"]).join(hi, [*keys, "_hi"])
-                  .select(*[F.col(f"_k.{k}").alias(k) for k in out_keys], "prob", F.col("_n").alias("n"),
-                          (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo")))
-                          .alias("quantile")))
+    # A value has the ranks after ``_end - _times`` up to ``_end``, from 1 in its group.
+    last = F.col("_off") + F.col("_end")
+    position = lambda p: F.lit(float(p)) * (F.col("_n") - 1)
+    has = lambda rank: (rank.cast("long") + 1 > last - F.col("_times")) & (rank.cast("long") + 1 <= last)
+    sides = F.array(*(F.struct(F.lit(float(p)).alias("prob"), has(F.floor(position(p))).alias("low"), has(F.ceil(position(p))).alias("high")) for p in probs))
+    picked = (local.join(slices, ["_pid", *keys]).select(*keys, "_v", "_n", F.explode(F.filter(sides, lambda s: s["low"] | s["high"])).alias("s"))
+              .groupBy(*keys, "_n", F.col("s.prob").alias("prob"))
+              .agg(F.max(F.when(F.col("s.low"), F.col("_v"))).alias("_low"), F.max(F.when(F.col("s.high"), F.col("_v"))).alias("_high")))
+    part = F.col("prob") * (F.col("_n") - 1) - F.floor(F.col("prob") * (F.col("_n") - 1))
+    return picked.select(*[F.col(f"_k.{k}").alias(k) for k in out_keys], "prob", F.col("_n").alias("n"),
+                         (F.col("_low") + part * (F.col("_high") - F.col("_low"))).alias("quantile"))
 
 
 def wide_percentiles(df: DataFrame, keys: list[str], value: str,

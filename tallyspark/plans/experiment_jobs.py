@@ -17,6 +17,7 @@ from tallyspark.operators import multiple_testing as MT
 from tallyspark.operators import resampling as R
 from tallyspark.operators.events import clean_events
 from tallyspark.plans import funnel_jobs
+from tallyspark.session import cut_lineage
 from tallyspark.sources.sinks import publish
 from tallyspark.sources.tables import Tables
 
@@ -188,10 +189,12 @@ def daily_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lift_revenue_impact(spark: SparkSession, data_dir: str, installs: float = 50000, ltv_eur: float = 85.0,
-                        cost_eur: float = 100000.0) -> DataFrame:
-    """Yearly value of each onboarding experiment's lift through the measured funnel."""
+                        cost_eur: float = 100000.0, tests: DataFrame | None = None) -> DataFrame:
+    """Yearly value of each onboarding experiment's lift through the measured funnel. ``tests`` are
+    the experiments' conversion tests, if they are at hand."""
     t = Tables(spark, data_dir)
-    tests = E.conversion_test(units(spark, data_dir, ("converted",)), t.experiments)
+    if tests is None:
+        tests = E.conversion_test(units(spark, data_dir, ("converted",)), t.experiments)
     metrics = funnel_jobs.onboarding_funnel_metrics(spark, data_dir)
     # Six step conversions: a one-row scalar subquery.
     rates = metrics.agg(F.map_from_entries(F.collect_list(F.struct(
@@ -216,9 +219,10 @@ def lift_revenue_impact(spark: SparkSession, data_dir: str, installs: float = 50
 
 def ship_checklist(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    ro = E.readout(units(spark, data_dir, ("converted",)), t.experiments)
-    impact = lift_revenue_impact(spark, data_dir).select("experiment_id", "roi")
-    guards = (guardrail_tests(spark, data_dir).groupBy("experiment_id")
+    per_unit = cut_lineage(units(spark, data_dir, ("converted", "churn", "revenue")))
+    ro = E.readout(per_unit, t.experiments)
+    impact = lift_revenue_impact(spark, data_dir, tests=E.conversion_test(per_unit, t.experiments)).select("experiment_id", "roi")
+    guards = (E.guardrail_tests(per_unit, t.experiments).groupBy("experiment_id")
               .agg(F.bool_and("all_clear").alias("guardrails_ok")))
     j = (ro.join(t.experiments.select("experiment_id", "alpha", "mde"), "experiment_id")
            .join(impact, "experiment_id", "left").join(guards, "experiment_id", "left"))

@@ -100,6 +100,11 @@ def activation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return FN.activation_trend(funnel_user_flags(spark, data_dir), "f5", "t0", 4)
 
 
+def channel_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Acquisition channels whose users convert worse than all users of the week at a step."""
+    return FN.weekly_alerts(funnel_user_flags(spark, data_dir), "channel")
+
+
 def sample_size_plan(spark: SparkSession, data_dir: str, mde: float = 0.05, alpha: float = 0.05,
                      power: float = 0.8) -> DataFrame:
     return FN.sample_size_plan(funnel_user_flags(spark, data_dir), "channel", "f3", "t0",

@@ -1,14 +1,16 @@
-"""Growth jobs: referrals, users to win back, and users likely to take a paid plan."""
+"""Growth jobs: referrals, active and dormant users, and users taking or leaving a paid plan."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.functions import stats as S
 from tallyspark.functions.cleaning import clean_label
+from tallyspark.operators import activity as AC
 from tallyspark.operators import propensity as PR
 from tallyspark.operators import retention as RT
-from tallyspark.operators.activity import dormancy
+from tallyspark.operators import subscriptions as SB
 from tallyspark.operators.events import clean_events
 from tallyspark.operators.funnel import ONBOARDING_STEPS
 from tallyspark.operators.ledger import clean_ledger
@@ -34,7 +36,28 @@ def referral_network(spark: SparkSession, data_dir: str) -> DataFrame:
 def winback_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users silent for 90 days at the start of each month, and how many return within 30 days unprompted."""
     events = RT.observed(Tables(spark, data_dir).app_events).select("user_id", "event_ts")
-    return dormancy(events, [f"2024-{m:02}-01" for m in range(4, 13)], 90, 30)
+    return AC.dormancy(events, [f"2024-{m:02}-01" for m in range(4, 13)], 90, 30)
+
+
+def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily, weekly and monthly active users for every day of the year, and the audience's stickiness."""
+    events = RT.observed(Tables(spark, data_dir).app_events).select("user_id", "event_ts")
+    return AC.active_users(events, "2024-01-01", "2024-12-31").withColumn("stickiness", S.div("dau", "mau"))
+
+
+def plan_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly changes in recurring plan revenue by what subscribers did."""
+    t = Tables(spark, data_dir)
+    return SB.revenue_bridge(t.plan_changes, t.plan_catalog.select("plan", F.col("monthly_fee_eur").alias("fee")))
+
+
+def upgrade_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which week after signup free users take a paid plan, per acquisition channel."""
+    t = Tables(spark, data_dir)
+    users = t.app_users.select("user_id", "signup_ts", clean_label("channel").alias("channel"))
+    paid = t.plan_changes.where(F.col("to_plan").isin(PAID_PLANS)).select("user_id", "changed_ts").join(users, "user_id").where("changed_ts >= signup_ts")
+    first = paid.groupBy("user_id").agg(F.min("changed_ts").alias("paid_ts"))
+    return SB.time_to_event(users.join(first, "user_id", "left"), "channel", "signup_ts", "paid_ts", F.lit("2025-01-01").cast("timestamp_ntz"))
 
 
 def upgrade_signals(spark: SparkSession, data_dir: str, signal_days: int = 30, outcome_days: int = 90,

@@ -190,3 +190,21 @@ def experiment_ltv_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     monthly = monthly_users * F.col("abs_lift") * ltv
     return tests.select("experiment_id", "abs_lift", ltv.alias("ltv"), monthly.alias("monthly_value"),
                         (monthly * 12).alias("annual_value"))
+
+
+def experiment_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly retention of signup cohorts per arm of each onboarding experiment."""
+    from tallyspark.plans.experiment_jobs import units
+    t = Tables(spark, data_dir)
+    onboarding = t.experiments.where(F.col("kind") == "onboarding").select("experiment_id")
+    people = units(spark, data_dir, ()).join(onboarding, "experiment_id", "left_semi").select("experiment_id", "user_id", "arm").join(
+        t.app_users.select("user_id", "signup_ts"), "user_id")
+    cells = RT.cohort_matrix(people, _months(spark, data_dir), ["experiment_id", "arm"])
+    arms = ("control", "treatment")
+    of = lambda arm, c: F.max(F.when(F.col("arm") == arm, F.col(c)))
+    table = cells.groupBy("experiment_id", "cohort", "period").agg(
+        *(F.coalesce(of(a, "cohort_size"), F.lit(0)).alias(f"{a}_users") for a in arms),
+        # An arm without users has nobody active in the months that the other one was observed in.
+        *(F.coalesce(of(a, "active"), F.max(F.when(F.col("active").isNotNull(), F.lit(0)))).alias(f"{a}_active") for a in arms))
+    rates = {f"{a}_retention": S.div(f"{a}_active", f"{a}_users") for a in arms}
+    return table.withColumns(rates).withColumn("lift_points", 100 * (F.col("treatment_retention") - F.col("control_retention")))
