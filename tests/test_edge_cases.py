@@ -71,7 +71,7 @@ def test_silhouette_scores_every_user(spark):
 
 class State:
     """Stands in for a stream's state of one key."""
-    exists, get = False, None
+    exists, get, hasTimedOut = False, None, False
 
     def __init__(self, watermark_ms):
         self.watermark_ms = watermark_ms
@@ -88,13 +88,11 @@ class State:
 
 def test_conversion_counts_when_its_exposure_comes_a_batch_later():
     day, start = 86_400_000, pd.Timestamp("2024-03-10")
-    rows = lambda *r: [pd.DataFrame(r, columns=["kind", "name", "arm", "t"])]
+    rows = lambda *r: [pd.DataFrame([(*x[:3], int(x[3].timestamp() * 1_000_000)) for x in r], columns=["kind", "name", "arm", "t"])]
     step = monitors._unit_state_fn({"old": ("buy", 30), "new": ("buy", 7)}, {"old": (0, 2**62), "new": (0, 2**62)})
     ms = int(start.timestamp() * 1000)
     state = State(ms - 3 * day)
     late = start - pd.Timedelta(days=1)
     list(step((1,), rows(("x", "old", "control", start), ("e", "buy", None, start - pd.Timedelta(hours=12))), state))
-    list(step((1,), rows(("x", "new", "control", late)), state))
-    state.watermark_ms = ms + 10 * day
-    closed = pd.concat(list(step((1,), [], state)))
-    assert closed.set_index("experiment_id")["converted"]["new"] == 1
+    told = pd.concat(list(step((1,), rows(("x", "new", "control", late)), state)))
+    assert told.set_index("experiment_id")["converted"]["new"] == 1
