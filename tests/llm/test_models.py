@@ -58,6 +58,16 @@ def test_a_rare_language_keeps_its_model(spark):
     assert np.allclose(alone.words(words, "small")[0], beside.words(words, "small")[0])
 
 
+def test_a_model_too_large_to_send_gives_the_same_perplexity(spark):
+    draw, words = random.Random(4), made_words(3, 300)
+    rows = [(i, " ".join(draw.choices(words, k=1 + i)), [None, "a", "b"][i % 3]) for i in range(60)]
+    rows += [rows[7], (90, None, "a"), (91, "## $$ never met ##", "b"), (92, "#### &&&&", "c")]  # made up; symbols teach nothing
+    docs = spark.createDataFrame(rows, SCHEMA)
+    sent, joined = (sorted(quality.measure(docs, quality.fit_ngram_model(docs, **limit)).collect(), key=str) for limit in ({}, {"max_ngrams": 1}))
+    assert len(sent) == len(rows) and [r[:-1] for r in sent] == [r[:-1] for r in joined]
+    assert np.allclose(*([math.nan if r[-1] is None else r[-1] for r in found] for found in (sent, joined)), equal_nan=True)
+
+
 def test_repeated_words_of_a_text_with_very_many(monkeypatch):
     numbers = np.array([1, 2, 3, 9, 1, 2, 3, 7, 2**21 + 5, 3, 8, 4])
     assert quality._repeated_words(numbers) == quality._repeated_words(np.where(numbers > 100, 50, numbers)) == 6
