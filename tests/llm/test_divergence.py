@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from tallyspark.llm import divergence
 
 SCHEMA = "doc_id long, text string, lang string, source string, term string, n long"
@@ -59,3 +61,25 @@ def test_rare_prefixes_are_dropped_and_long_terms_kept(spark):
     rows = [("en", t.encode()) for t in ["abcdefgh abcdxx", "abcdefgh abcdyy", "abcdefgh qqqq", "qqqq " + "z" * 100, "z" * 100, "z" * 100 + " abcdzz"]]
     kept = divergence.frequent_terms(spark.createDataFrame(rows, "lang string, text binary")).collect()
     assert sorted(bytes(r.term) for r in kept) == [b"abcdefgh", b"z" * 100]
+
+
+def test_texts_are_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def text(n):
+        read.add(1)
+        return "everywhere " * n + "a considerably longer term than others"
+
+    docs = spark.range(1, 6).select(F.udf(text)("id").alias("text"), F.lit("en").alias("lang"), F.col("id").cast("string").alias("source"))
+    assert divergence.audit_sources(docs).where("part = 'pair'").count() == 20
+    assert read.value == 5
+
+
+def test_counts_taken_in_parts_add_up(spark, monkeypatch):
+    rows = [("en", s, t.encode()) for s, t in [("x", "b a a"), ("y", "a b c"), ("x", "a c c c"), ("y", "b a"), ("x", "d d d d")]] + [("de", "x", b"a a a")]
+    docs = spark.createDataFrame(rows, "lang string, source string, text binary").coalesce(1)
+    expected = [("x", "a", 3, 5, 2), ("x", "b", 1, 3, 2), ("y", "a", 2, 5, 2), ("y", "b", 2, 3, 2)]
+    for flush in (divergence._FLUSH, 700, 1):
+        monkeypatch.setattr(divergence, "_FLUSH", flush)
+        found = divergence.frequent_terms(docs).collect()
+        assert sorted((r.source, r.term.decode(), r.n, r.lang_n, r.rows_of_term) for r in found) == expected
