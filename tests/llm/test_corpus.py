@@ -3,17 +3,19 @@
 import hashlib
 import json
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyspark.llm import (
-    chat, class_model, components, encoding, exact_copies, language, licenses, mixing, packing, quality, records, set_join,
+    chat, class_model, common, components, encoding, exact_copies, language, licenses, mixing, packing, quality, records, set_join,
 )
 
 WORDS = "river stone quiet market lantern copper willow harbour thunder meadow saffron ladder".split()
@@ -159,6 +161,34 @@ def test_set_join_equals_brute_force(spark, docs, rows, empty):
     assert set_join.link_similar(empty).count() == 0
 
 
+def test_shared_shingles_need_little_memory():
+    draw, size = np.random.default_rng(4), 100_000
+    sent = [np.unique(draw.integers(0, 1 << 21, size)) for _ in range(10)]
+    places = [draw.integers(0, 50, len(v)).astype(np.uint32) for v in sent]
+    messages = [exact_copies.golomb_encode(v + np.arange(len(v))) for v in sent]
+    met = np.bincount(np.concatenate(sent))
+    tracemalloc.start()
+    counts = set_join.count_shared(messages, [p.tobytes() for p in places])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    for v, p, c in zip(sent, places, counts):
+        assert np.frombuffer(c, np.uint32).tolist() == np.bincount(p[met[v] > 1], minlength=50).tolist()
+    assert peak < 5 * 8 * sum(map(len, sent))
+
+
+def test_long_texts_go_to_python_in_small_batches(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["n"])
+
+    found = common.store_in_small_batches(spark.range(0, 2500, 1, 1).mapInArrow(sizes, "n long"), "sizes").collect()
+    assert sum(r.n for r in found) == 2500 and max(r.n for r in found) <= common.TEXTS_PER_BATCH
+    assert spark.conf.get(setting) == before
+
+
 def test_components_of_a_long_path(spark):
     order = random.Random(3).sample(range(60), 60)
     path = spark.createDataFrame(list(zip(order[:-1], order[1:])) + [(100, 101), (7, 7)], "a long, b long")
